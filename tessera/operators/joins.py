@@ -1,0 +1,20 @@
+"""Joins whose small side is broadcast only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a small side may hold and still be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` when it holds at most ``max_rows`` rows.
+
+    The count runs on the small side only. Above the limit the join is left
+    to the planner (a shuffle join, with adaptive skew handling).
+    """
+    n = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)
