@@ -83,7 +83,7 @@ def quantiles_per_minute(samples: DataFrame, quantiles: list[float] = QUANTILES)
       END
     """
     scored = (
-        qs.withColumn("total", F.expr("element_at(filter(b, x -> x.le = double('inf')), 1).cum"))
+        qs.withColumn("total", F.expr("try_element_at(filter(b, x -> x.le = double('inf')), 1).cum"))
         .withColumn("q_rank", F.col("quantile") * F.col("total"))
         .withColumn("idx", F.expr("array_position(transform(b, x -> x.cum >= q_rank), true) - 1"))
         .withColumn("lower", F.expr("CASE WHEN idx > 0 THEN b[idx - 1].le ELSE 0D END"))
