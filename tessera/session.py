@@ -78,3 +78,15 @@ def checkpoint(df):
     """Cut a long lineage by writing the rows to the shared checkpoint folder."""
     output_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialise(df, folder: str):
+    """Write ``df`` to ``folder`` (shared storage) and read it back.
+
+    Used between stages of long jobs: it cuts the lineage (a lost executor
+    recomputes from the written table, not from the raw inputs), lets later
+    stages reuse the result without recomputing it, and keeps query plans
+    small.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
