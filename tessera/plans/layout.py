@@ -179,3 +179,100 @@ def media(boxes: DataFrame) -> DataFrame:
 
 def page_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     return media(_boxes(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- tables
+
+MAX_CELL_CHARS = 160
+
+
+def ruled_pages(boxes: DataFrame, min_lines: int = 4) -> DataFrame:
+    """Pages with at least ``min_lines`` ruling lines (long thin shapes), the cheap test before table work."""
+    w, h = F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")
+    ruling = (F.col("kind") == "shape") & (((w >= 40) & (h <= 2.5)) | ((h >= 20) & (w <= 2.5)))
+    return boxes.filter(ruling).groupBy("file", "page").agg(F.count("*").alias("rulings")).filter(F.col("rulings") >= min_lines)
+
+
+def markdown_tables(cells: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Plausible tables of ruled booklet pages as Markdown and plain text.
+
+    A table is kept when it covers at most 60% of the page, has two or more
+    non-empty rows and columns, four or more filled cells making at least
+    half of the grid, and no cell over 160 characters or holding a heading.
+    """
+    page_area = F.col("page_width") * F.col("page_height")
+    tables = boxes.filter(F.col("kind") == "table").select(
+        "file", "page", F.row_number().over(Window.partitionBy("file", "page").orderBy("seq")).alias("table_seq"),
+        ((F.col("x1") - F.col("x0")) * (F.col("y1") - F.col("y0")) / page_area).alias("area_share"),
+    )
+    clean = F.transform("cells", lambda c: F.trim(F.regexp_replace(F.replace(F.coalesce(c, F.lit("")), F.lit("|"), F.lit("/")), r"(?U)\s+", " ")))
+    rows = cells.filter(~F.col("file").contains("_MP_")).join(ruled_pages(boxes), ["file", "page"], "left_semi").select(
+        "file", "page", "table_seq", "row_no", clean.alias("c"))
+    per = rows.groupBy("file", "page", "table_seq").agg(F.array_sort(F.collect_list(F.struct("row_no", "c"))).alias("rows"))
+    per = per.join(tables, ["file", "page", "table_seq"], "left")
+    per = per.withColumn("grid", F.filter(F.transform("rows", lambda r: r["c"]), lambda r: F.exists(r, lambda x: x != "")))
+    per = per.withColumn("ncols", F.coalesce(F.array_max(F.transform("grid", lambda r: F.size(r))), F.lit(0)))
+    per = per.withColumn("flat", F.flatten("grid"))
+    per = per.withColumn("filled", F.size(F.filter("flat", lambda x: x != "")))
+    keep = (
+        (F.coalesce(F.col("area_share"), F.lit(0.0)) <= 0.6) & (F.size("grid") >= 2) & (F.col("ncols") >= 2)
+        & (F.col("filled") >= 4) & (F.col("filled") >= 0.5 * F.size("grid") * F.col("ncols"))
+        & F.forall("flat", lambda x: (F.length(x) <= MAX_CELL_CHARS) & ~F.upper(x).startswith("QUESTÃO"))
+    )
+    kept = per.filter(keep)
+    padded = F.transform("grid", lambda r: F.concat(r, F.array_repeat(F.lit(""), F.col("ncols") - F.size(r))))
+    kept = kept.withColumn("padded", padded)
+
+    def md_row(r):
+        return F.concat(F.lit("| "), F.array_join(r, " | "), F.lit(" |"))
+
+    header = md_row(F.col("padded")[0])
+    rule = F.concat(F.lit("|"), F.array_join(F.array_repeat(F.lit(" --- "), F.col("ncols")), "|"), F.lit("|"))
+    body = F.array_join(F.transform(F.slice("padded", 2, F.size("padded")), md_row), "\n")
+    markdown = F.concat_ws("\n", header, rule, body)
+    plain = F.array_join(F.transform("padded", lambda r: F.array_join(F.filter(r, lambda x: x != ""), " ")), "\n")
+    return kept.select("file", "page", "table_seq", F.size("grid").alias("n_rows"), F.col("ncols").alias("n_cols"),
+                       markdown.alias("markdown"), plain.alias("text"))
+
+
+def tables_to_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markdown_tables(read_table(spark, tables_dir, "table_cells"), _boxes(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- headings on OCR pages
+
+def merged_headings(boxes: DataFrame, y_tolerance: float = 2.0, x_tolerance: float = 40.0) -> DataFrame:
+    """OCR page blocks with text-layer question headings put in place of the OCR's own heading lines.
+
+    On each OCR page, an OCR block overlapping a text-layer heading (within
+    the tolerances) loses its lines that start with QUESTÃO; the text-layer
+    headings are inserted, and all blocks are ordered by column, then height.
+    """
+    ocr_pages = boxes.filter(F.col("layer") == "ocr").select("file", "page").distinct()
+    on_ocr = boxes.join(ocr_pages, ["file", "page"], "left_semi").filter(F.col("kind") == "block")
+    heads = on_ocr.filter((F.col("layer") == "text") & F.col("text").isNotNull() & is_heading_block(F.col("text"))).select(
+        "file", "page", F.col("seq").alias("h_seq"), F.col("x0").alias("hx0"), F.col("y0").alias("hy0"),
+        F.col("x1").alias("hx1"), F.col("y1").alias("hy1"))
+    ocr_blocks = on_ocr.filter(F.col("layer") == "ocr")
+    overlaps = (
+        (F.col("hy0") >= F.col("y0") - y_tolerance) & (F.col("hy1") <= F.col("y1") + y_tolerance)
+        & (F.col("hx0") >= F.col("x0") - x_tolerance) & (F.col("hx1") <= F.col("x1") + x_tolerance)
+    )
+    touched = ocr_blocks.join(heads, ["file", "page"]).filter(overlaps).select("file", "page", "seq").distinct().withColumn("hit", F.lit(True))
+    kept_lines = F.array_join(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"),
+                                       lambda l: ~F.upper(F.trim(l)).startswith("QUESTÃO")), "\n")
+    ocr_out = ocr_blocks.join(touched, ["file", "page", "seq"], "left").select(
+        "file", "page", "seq", "x0", "x1", "y0", "page_width", F.lit("ocr").alias("source"),
+        F.when(F.col("hit"), kept_lines).otherwise(F.col("text")).alias("text"))
+    head_out = on_ocr.filter((F.col("layer") == "text") & F.col("text").isNotNull() & is_heading_block(F.col("text"))).select(
+        "file", "page", "seq", "x0", "x1", "y0", "page_width", F.lit("text").alias("source"), F.trim("text").alias("text"))
+    both = ocr_out.unionByName(head_out).filter(F.col("text") != "")
+    gut = gutters(boxes).select("file", "page", "gutter_x")
+    placed = both.join(gut, ["file", "page"], "left").withColumn(
+        "column", F.when(F.col("gutter_x").isNotNull() & ((F.col("x0") + F.col("x1")) / 2 > F.col("gutter_x")), 1).otherwise(0))
+    w = Window.partitionBy("file", "page").orderBy("column", "y0", "x0", "source", "seq")
+    return placed.select("file", "page", F.row_number().over(w).cast("int").alias("order_no"), "source", "seq", "column", "text")
+
+
+def merge_headings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merged_headings(_boxes(spark, tables_dir))
