@@ -18,3 +18,16 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
     n = small.limit(max_rows + 1).count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, what: str = "table") -> DataFrame:
+    """``small`` marked for broadcast after checking it holds at most ``max_rows`` rows.
+
+    For joins whose condition is not an equality (or that attach a small
+    table to every row), where a shuffle join is not an option: a side over
+    the limit is refused rather than silently sent to every executor.
+    """
+    n = small.limit(max_rows + 1).count()
+    if n > max_rows:
+        raise ValueError(f"{what} holds more than {max_rows} rows; split it into smaller batches")
+    return F.broadcast(small)
