@@ -246,7 +246,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float = PAIR_THR
     return scored.filter(F.col("jaccard") >= threshold).select("key", "l_id", "r_id", "jaccard")
 
 
-def pairs(lines: DataFrame, cells: DataFrame, rule_sets: DataFrame) -> DataFrame:
+def pairs(lines: DataFrame, cells: DataFrame, rule_sets: DataFrame, work: str | None = None) -> DataFrame:
     """Per booklet: its answer key, model-answer file and skills matrix of the same year.
 
     A candidate with the booklet's registry slug wins first (matrices skip
@@ -259,10 +259,11 @@ def pairs(lines: DataFrame, cells: DataFrame, rule_sets: DataFrame) -> DataFrame
         F.regexp_extract("file", r"_(PV|GB|PR|MP)_", 1).alias("kind"),
     ).filter(F.col("kind") != "")
     reg = registry_matches(files, rule_sets).select("file", F.col("slug").alias("reg_slug"))
-    kinds = kinds.join(reg, "file", "left").withColumn("toks", name_tokens(F.col("file")))
-    booklets = kinds.filter(F.col("kind") == "PV")
+    spark = lines.sparkSession
+    work = work or run_folder(spark, "pairing")
+    kinds = materialise(kinds.join(reg, "file", "left").withColumn("toks", name_tokens(F.col("file"))), f"{work}/files")
     courses = resolved_courses(lines, rule_sets).select("file", "slug", "curso", "grau", "area")
-    booklets = booklets.join(courses, "file", "left")
+    booklets = materialise(kinds.filter(F.col("kind") == "PV").join(courses, "file", "left"), f"{work}/booklets")
     leader = booklets.groupBy("ano", "slug").agg(F.min("file").alias("leader"))
     leaders = booklets.join(leader, (booklets["file"] == leader["leader"]), "left_semi")
     out = None
@@ -314,7 +315,7 @@ def assemble(spark: SparkSession, lines: DataFrame, boxes: DataFrame, cells: Dat
     bl = materialise(block_lines(clean, all_blocks(clean)), f"{work}/blocks")
     opts = materialise(options(bl), f"{work}/options")
     text = materialise(passage_and_stem(bl, opts), f"{work}/text")
-    paired = materialise(pairs(lines, cells, rule_sets), f"{work}/pairs")
+    paired = materialise(pairs(lines, cells, rule_sets, f"{work}/pairing"), f"{work}/pairs")
     keys = materialise(answer_entries(lines), f"{work}/keys")
     models = materialise(model_answer_parts(lines), f"{work}/models")
     items = materialise(matrix_rows(cells), f"{work}/matrix")
