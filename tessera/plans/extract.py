@@ -103,7 +103,7 @@ def _with_lettered_options(df: DataFrame) -> DataFrame:
     """
     df = df.withColumn("texts", F.transform("lines", lambda x: F.trim(x["text"]))).withColumn("n", F.size("texts"))
     df = df.withColumn("starts", F.filter(F.sequence(F.lit(0), F.greatest(F.col("n") - 1, F.lit(0))),
-                                          lambda i: F.coalesce(F.col("texts")[i].rlike(r"^A(\s+\S|\s*$)"), F.lit(False))))
+                                          lambda i: F.coalesce(F.try_element_at(F.col("texts"), i + 1).rlike(r"^A(\s+\S|\s*$)"), F.lit(False))))
     option_line = r"^([A-E])(?:\s+(.*))?$"
 
     def run_from(i):
@@ -135,28 +135,28 @@ def _with_bullet_options(df: DataFrame) -> DataFrame:
     """Column ``bullets`` (OCR fallback): the last five strict bullets, else five loose bullets after a command line."""
     df = df.withColumn("raw", F.transform("lines", lambda x: x["text"]))
     df = df.withColumn("idx", F.sequence(F.lit(0), F.greatest(F.col("n") - 1, F.lit(0))))
-    df = df.withColumn("strict", F.filter("idx", lambda i: F.coalesce(F.col("raw")[i].rlike(BULLET), F.lit(False))))
-    df = df.withColumn("commands", F.filter("idx", lambda i: F.coalesce(F.col("raw")[i].rlike(COMMAND_LINE), F.lit(False))))
-    df = df.withColumn("loose_marks", F.filter("idx", lambda i: F.coalesce(F.col("raw")[i].rlike(LOOSE_BULLET), F.lit(False))))
+    df = df.withColumn("strict", F.filter("idx", lambda i: F.coalesce(F.try_element_at(F.col("raw"), i + 1).rlike(BULLET), F.lit(False))))
+    df = df.withColumn("commands", F.filter("idx", lambda i: F.coalesce(F.try_element_at(F.col("raw"), i + 1).rlike(COMMAND_LINE), F.lit(False))))
+    df = df.withColumn("loose_marks", F.filter("idx", lambda i: F.coalesce(F.try_element_at(F.col("raw"), i + 1).rlike(LOOSE_BULLET), F.lit(False))))
     after = F.transform(F.reverse("commands"), lambda c: F.filter("loose_marks", lambda i: i > c))
     df = df.withColumn("loose", F.try_element_at(F.filter(after, lambda a: F.size(a) >= 5), F.lit(1)))
     df = df.withColumn("cand", F.when(F.size("strict") >= 5, F.slice("strict", -5, 5)).when(
         F.col("loose").isNotNull(), F.slice("loose", 1, 5)))
     footer = F.try_element_at(F.filter("idx", lambda i: (i > F.coalesce(F.element_at("cand", -1), F.lit(1 << 30)))
-                                       & F.coalesce(F.col("raw")[i].rlike(FOOTER), F.lit(False))), F.lit(1))
+                                       & F.coalesce(F.try_element_at(F.col("raw"), i + 1).rlike(FOOTER), F.lit(False))), F.lit(1))
     df = df.withColumn("limit", F.coalesce(footer, F.col("n")))
     letters = F.array(*[F.lit(x) for x in "ABCDE"])
 
     def option(k):
-        start = F.col("cand")[k]
-        end = F.when(k < 4, F.col("cand")[k + 1]).otherwise(F.col("limit"))
-        first = F.trim(F.regexp_replace(F.col("raw")[start], LOOSE_BULLET_PREFIX, ""))
+        start = F.try_element_at(F.col("cand"), k + 1)
+        end = F.when(k < 4, F.try_element_at(F.col("cand"), k + 2)).otherwise(F.col("limit"))
+        first = F.trim(F.regexp_replace(F.try_element_at(F.col("raw"), start + 1), LOOSE_BULLET_PREFIX, ""))
         more = F.transform(F.slice("raw", start + 2, F.greatest(end - start - 1, F.lit(0))), lambda t: F.trim(t))
         parts = F.filter(F.concat(F.array(first), more), lambda p: p != "")
         return F.struct(letters[k].alias("k"), F.array_join(parts, " ").alias("v"))
 
     opts = F.transform(F.sequence(F.lit(0), F.lit(4)), option)
-    df = df.withColumn("bullets", F.when(F.col("cand").isNotNull(), F.struct(F.col("cand")[0].alias("start"), opts.alias("opts")))
+    df = df.withColumn("bullets", F.when(F.col("cand").isNotNull(), F.struct(F.try_element_at(F.col("cand"), F.lit(1)).alias("start"), opts.alias("opts")))
                        .otherwise(F.expr(NO_OPTIONS)))
     return df.drop("raw", "idx", "strict", "commands", "loose_marks", "loose", "cand", "limit")
 
@@ -193,7 +193,7 @@ def passage_and_stem(blocks_with_lines: DataFrame, opts: DataFrame) -> DataFrame
         lambda p: F.array_join(F.transform(F.filter(pairs_, lambda z: z["p"] == p), lambda z: F.trim(z["l"])), " "),
     ))
     cited = F.filter(F.sequence(F.lit(0), F.greatest(F.size("pars") - 2, F.lit(-1))),
-                     lambda i: (i >= 0) & F.coalesce(F.col("pars")[i].rlike(CITATION), F.lit(False)))
+                     lambda i: (i >= 0) & F.coalesce(F.try_element_at(F.col("pars"), i + 1).rlike(CITATION), F.lit(False)))
     b = b.withColumn("last_cite", F.coalesce(F.array_max(cited), F.lit(-1)))
     base = F.trim(F.array_join(F.slice("pars", 1, F.col("last_cite") + 1), "\n\n"))
     stem = F.trim(F.array_join(F.slice("pars", F.col("last_cite") + 2, F.greatest(F.size("pars"), F.lit(1))), "\n\n"))

@@ -226,7 +226,7 @@ def markdown_tables(cells: DataFrame, boxes: DataFrame) -> DataFrame:
     def md_row(r):
         return F.concat(F.lit("| "), F.array_join(r, " | "), F.lit(" |"))
 
-    header = md_row(F.col("padded")[0])
+    header = md_row(F.try_element_at(F.col("padded"), F.lit(1)))
     rule = F.concat(F.lit("|"), F.array_join(F.array_repeat(F.lit(" --- "), F.col("ncols")), "|"), F.lit("|"))
     body = F.array_join(F.transform(F.slice("padded", 2, F.size("padded")), md_row), "\n")
     markdown = F.concat_ws("\n", header, rule, body)
