@@ -74,12 +74,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def checkpoint(df):
-    """Cut a long lineage by writing the rows to the shared checkpoint folder."""
-    output_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialise(df, folder: str):
     """Write ``df`` to ``folder`` (shared storage) and read it back.
 
