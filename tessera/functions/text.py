@@ -70,6 +70,47 @@ def portuguese_stop_words(spark: SparkSession | None = None) -> list[str]:
     return list(_stop_words("portuguese"))
 
 
+POSTING_SCHEMA = "id string, field string, position int, term string, start int, end int, field_length int"
+
+
+def analysed_postings(texts: DataFrame, stop_words: list[str], stem_length: int = STEM_LENGTH) -> DataFrame:
+    """Kept tokens of (id, field, text) rows with positions, stems and character offsets.
+
+    Each text is analysed where it sits (Arrow batches through
+    ``mapInPandas``): offsets are the regex match positions, so no running
+    sum, no window and no shuffle of the corpus's tokens is needed.
+    Tokens are runs of letters and digits; each is lower-cased and folded with
+    the same table as ``fold_accents``; stop words are dropped but keep
+    their position; ``field_length`` counts a field's kept tokens.
+    """
+    import re
+
+    import pandas as pd
+
+    token = re.compile(r"[^\W_]+")
+    keep = len(FOLD_TO)
+    table = str.maketrans(FOLD_FROM[:keep], FOLD_TO, FOLD_FROM[keep:])
+    stops = frozenset(stop_words)
+    cols = ["id", "field", "position", "term", "start", "end", "field_length"]
+
+    def analyse(batches):
+        for pdf in batches:
+            out = []
+            for id_, field, text in zip(pdf["id"], pdf["field"], pdf["text"]):
+                if text is None:
+                    continue
+                kept = []
+                for pos, m in enumerate(token.finditer(text)):
+                    folded = m.group().lower().translate(table)
+                    if folded not in stops:
+                        kept.append((pos, folded[:stem_length], m.start(), m.end()))
+                n = len(kept)
+                out.extend((id_, field, pos, term, a, b, n) for pos, term, a, b in kept)
+            yield pd.DataFrame(out, columns=cols)
+
+    return texts.select("id", "field", "text").mapInPandas(analyse, POSTING_SCHEMA)
+
+
 def tokens_with_offsets(df: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
     """One row per token of ``text_col``: ``position`` from 0, ``start``/``end`` character offsets.
 
