@@ -10,14 +10,12 @@ from __future__ import annotations
 import unicodedata
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A token is a maximal run of letters and digits of any script.
 TOKEN_CHARS = r"[\p{L}\p{N}]"
 TOKEN = TOKEN_CHARS + "+"
-# Zero-width boundaries between token runs and the text between them.
-TOKEN_EDGES = r"(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}])|(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])"
 STEM_LENGTH = 7
 
 
@@ -111,24 +109,6 @@ def analysed_postings(texts: DataFrame, stop_words: list[str], stem_length: int
     return texts.select("id", "field", "text").mapInPandas(analyse, POSTING_SCHEMA)
 
 
-def tokens_with_offsets(df: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
-    """One row per token of ``text_col``: ``position`` from 0, ``start``/``end`` character offsets.
-
-    The text is cut at every boundary between token runs and the text
-    between them; offsets are running sums of piece lengths over each text.
-    """
-    pieces = df.select(*keys, F.posexplode(F.split(F.col(text_col), TOKEN_EDGES)).alias("piece_no", "piece"))
-    w = Window.partitionBy(*keys).orderBy("piece_no")
-    is_token = F.col("piece").rlike("^" + TOKEN + "$")
-    with_offsets = pieces.withColumn("end", F.sum(F.length("piece")).over(w)).withColumn(
-        "position", F.sum(is_token.cast("int")).over(w) - 1
-    )
-    return with_offsets.filter(is_token).select(
-        *keys, F.col("position").cast("int").alias("position"), F.col("piece").alias("token"),
-        (F.col("end") - F.length("piece")).cast("int").alias("start"), F.col("end").cast("int").alias("end"),
-    )
-
-
 def token_array(col: Column) -> Column:
     """Folded, lower-cased tokens of a text as an array (no offsets)."""
     return F.transform(F.regexp_extract_all(col, F.lit("(" + TOKEN + ")"), 1), lambda t: normalise_token(t))
