@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import extract as X
 
+
 def block(spark, texts, ocr=False):
     # Made-up question block lines.
     lines = [(i + 1, 1, t) for i, t in enumerate(texts)]
@@ -12,27 +13,32 @@ def block(spark, texts, ocr=False):
         "file string, block_no int, tipo string, numero int, ocr boolean, lines array<struct<line_no:int,page:int,text:string>>",
     )
 
+
 def test_options_join_continuation_lines(spark):
     df = block(spark, ["Texto do enunciado.", "A começa", "e continua", "B b", "C c", "D d", "E e"])
     r = X.options(df).first()
     assert r.options_start == 1
     assert r.alternativas == {"A": "começa e continua", "B": "b", "C": "c", "D": "d", "E": "e"}
 
+
 def test_options_need_four_or_five(spark):
     assert X.options(block(spark, ["A um", "B dois", "C três"])).first().alternativas == {}
 
+
 def test_ocr_bullets_only_in_ocr_blocks(spark):
     texts = ["Assinale a opção correta.", "O primeira", "O segunda", "O terceira", "O quarta", "O quinta"]
     assert X.options(block(spark, texts, ocr=False)).first().alternativas == {}
     got = X.options(block(spark, texts, ocr=True)).first().alternativas
     assert got == {"A": "primeira", "B": "segunda", "C": "terceira", "D": "quarta", "E": "quinta"}
 
+
 def test_passage_ends_at_last_citation(spark):
     df = block(spark, [" Um texto de apoio.", " Disponível em: http://exemplo.test.", " A partir do texto, avalie."])
     r = X.passage_and_stem(df, X.options(df)).first()
     assert r.texto_base == "Um texto de apoio.\n\nDisponível em: http://exemplo.test."
     assert r.enunciado == "A partir do texto, avalie."
 
+
 def test_name_similarity_pairs(spark):
     # Made-up file names.
     left = spark.createDataFrame([("2022_PV_direito.pdf", 2022), ("2022_PV_xyz.pdf", 2022)], "id string, key int")
@@ -43,6 +49,7 @@ def test_name_similarity_pairs(spark):
     got = {(r.l_id, r.r_id) for r in X.similar_pairs(left, right).collect()}
     assert got == {("2022_PV_direito.pdf", "2022_GB_direito.pdf")}
 
+
 def test_extraction_invariants(spark, sf01):
     assembled = X.assemble(spark, *[spark.read.parquet(f"{sf01}/{t}.parquet") for t in
                                     ("exam_lines", "page_boxes", "table_cells", "rule_sets")])
