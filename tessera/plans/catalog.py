@@ -134,7 +134,7 @@ def select_assets(spark: SparkSession, tables_dir: str, ano: int | None = None,
     """Selected manifest files not yet stored; the number selected is written as a one-row report."""
     folder = report_folder or run_folder(spark, "select_assets")
     chosen = select(build_manifest(spark, tables_dir), ano, tipos, variantes)
-    chosen.agg(F.count("*").alias("selected")).write.mode("overwrite").parquet(f"{folder}/selected")
+    chosen.agg(F.count("*").alias("selected")).write.mode("errorifexists").parquet(f"{folder}/selected")
     return not_stored(chosen, read_table(spark, tables_dir, "exam_lines"))
 
 
@@ -142,9 +142,9 @@ def catalog_assets(spark: SparkSession, tables_dir: str, out: str | None = None)
     """Write the manifest (ordered by year, type, file) and the default list still to fetch."""
     folder = out or run_folder(spark, "catalog")
     entries = build_manifest(spark, tables_dir)
-    entries.orderBy("ano", "tipo", "arquivo").write.mode("overwrite").parquet(f"{folder}/manifest")
+    entries.orderBy("ano", "tipo", "arquivo").write.mode("errorifexists").parquet(f"{folder}/manifest")
     written = spark.read.parquet(f"{folder}/manifest")
-    not_stored(select(written), read_table(spark, tables_dir, "exam_lines")).write.mode("overwrite").parquet(f"{folder}/to_fetch")
+    not_stored(select(written), read_table(spark, tables_dir, "exam_lines")).write.mode("errorifexists").parquet(f"{folder}/to_fetch")
     return written
 
 

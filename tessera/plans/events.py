@@ -267,7 +267,7 @@ def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_event_lines(spark: SparkSession, tables_dir: str, dead_letter_dir: str | None = None) -> DataFrame:
     """Write unparseable lines with a reason to a dead-letter folder and return them."""
     folder = dead_letter_dir or run_folder(spark, "event_dead_letters")
-    quarantine_lines(_lines(spark, tables_dir)).write.mode("overwrite").parquet(folder)
+    quarantine_lines(_lines(spark, tables_dir)).write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -301,14 +301,17 @@ def daily_event_facts(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN
     day = choose_event_day(lines, run_date)
     parsed = parse_lines(lines_of_day(lines, day))
     staged_dir = run_folder(spark, "stg_ecommerce_events")
-    parsed_event_columns(parsed).write.mode("overwrite").parquet(staged_dir)
+    parsed_event_columns(parsed).write.mode("errorifexists").parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
     staged.createOrReplaceTempView(STAGING_VIEW)
-    if not spark.catalog.databaseExists(database):
-        location = f"{run_folder(spark, 'warehouse')}/{database}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    product_facts(staged).write.mode("overwrite").saveAsTable(f"{database}.product_performance")
-    logistics_facts(staged).write.mode("overwrite").saveAsTable(f"{database}.logistics_summary")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    facts_dir = run_folder(spark, "facts")
+    for name, facts in (("product_performance", product_facts(staged)), ("logistics_summary", logistics_facts(staged))):
+        facts.write.mode("errorifexists").parquet(f"{facts_dir}/{name}")
+        # Each run's facts live in their own folder; the table is re-pointed at it, so replacing
+        # the table never deletes the files a reader of the previous version may still hold.
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{facts_dir}/{name}'")
     return spark.table(f"{database}.product_performance")
 
 

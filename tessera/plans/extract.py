@@ -492,16 +492,16 @@ def extract_questions(spark: SparkSession, tables_dir: str, out: str | None = No
     folder = out or run_folder(spark, "extraction")
     lines, boxes, cells, rules = _pipeline(spark, tables_dir)
     r = with_reasons(assemble(spark, lines, boxes, cells, rules))
-    r.write.mode("overwrite").parquet(f"{folder}/assembled")
+    r.write.mode("errorifexists").parquet(f"{folder}/assembled")
     r = spark.read.parquet(f"{folder}/assembled")
     cov = coverage(r, lines)
     g = gated(r, cov)
     kept = best_booklets(g).filter("kept").select(F.col("booklet").alias("pdf"))
     g = g.join(kept, g["origem.pdf"] == kept["pdf"], "left_semi")
-    report(g, cov, lines, cells).write.mode("overwrite").parquet(f"{folder}/report")
+    report(g, cov, lines, cells).write.mode("errorifexists").parquet(f"{folder}/report")
     g.filter(F.col("motivo").isNotNull()).select("id", "motivo", "origem", F.col("origem.pagina_inicio").alias("pagina")).write.mode(
-        "overwrite").parquet(f"{folder}/rejected")
+        "errorifexists").parquet(f"{folder}/rejected")
     valid = g.filter(F.col("motivo").isNull()).drop("motivo", "block_no", "key_token", "illegible")
-    valid.write.mode("overwrite").parquet(f"{folder}/questions")
+    valid.write.mode("errorifexists").parquet(f"{folder}/questions")
     return spark.read.parquet(f"{folder}/questions")
 

@@ -208,8 +208,8 @@ def latency_slo_report(spark: SparkSession, tables_dir: str, report_folder: str
     requests = _requests(spark, tables_dir)
     folder = report_folder or run_folder(spark, "latency_slo")
     runs = run_throughput(requests)
-    runs.write.mode("overwrite").parquet(f"{folder}/runs")
-    runs.groupBy("scenario").agg(F.max("error_rate").alias("worst_error_rate")).write.mode("overwrite").parquet(
+    runs.write.mode("errorifexists").parquet(f"{folder}/runs")
+    runs.groupBy("scenario").agg(F.max("error_rate").alias("worst_error_rate")).write.mode("errorifexists").parquet(
         f"{folder}/worst_error_rate"
     )
     return slo_report(requests)

@@ -82,5 +82,5 @@ def materialise(df, folder: str):
     stages reuse the result without recomputing it, and keeps query plans
     small.
     """
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
