@@ -417,3 +417,34 @@ TREND_WINDOWS_SQL = ENGAGEMENT_SQL + """
 SELECT product_key, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS click_count
 FROM placed GROUP BY ALL
 """
+
+TREND_ALERTS_SQL = TREND_WINDOWS_SQL.replace(
+    "SELECT product_key, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS click_count\nFROM placed GROUP BY ALL",
+    "SELECT product_key || '_' || CAST(epoch_ms(window_start + INTERVAL 5 MINUTE) AS VARCHAR) AS row_key,\n"
+    "       product_key AS product_id, count(*) AS click_count,\n"
+    "       strftime(window_start, '%Y-%m-%d %H:%M:%S') AS window_start,\n"
+    "       strftime(window_start + INTERVAL 5 MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end,\n"
+    "       count(*) >= 10 AS alert_trend\nFROM placed GROUP BY product_key, placed.window_start",
+)
+
+LATE_EVENTS_SQL = ENGAGEMENT_SQL.replace(
+    "SELECT file, line_no, event_id,", "SELECT file, line_no, arrived_at, event_id,"
+) + """
+, ordered AS (
+  SELECT *, max(event_time) OVER (ORDER BY arrived_at, file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - INTERVAL 30 SECOND AS watermark
+  FROM engaged
+)
+SELECT file, line_no, product_key, date_trunc('minute', event_time) - to_minutes(k) AS window_start, watermark
+FROM ordered, range(0, 5) AS r(k)
+WHERE watermark IS NOT NULL AND date_trunc('minute', event_time) - to_minutes(k) + INTERVAL 5 MINUTE <= watermark
+"""
+
+SCAN_DAY_SQL = """
+SELECT file, line_no, arrived_at, value FROM event_lines
+WHERE CAST(arrived_at AS DATE) = DATE '2026-03-04' AND NOT starts_with(file, '_')
+"""
+
+DAILY_FACTS_SQL = PRODUCT_FACTS_SQL.replace(
+    "FROM event_lines", "FROM (SELECT * FROM event_lines WHERE CAST(arrived_at AS DATE) = DATE '2026-03-04' AND NOT starts_with(file, '_'))"
+)

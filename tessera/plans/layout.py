@@ -276,3 +276,64 @@ def merged_headings(boxes: DataFrame, y_tolerance: float = 2.0, x_tolerance: flo
 
 def merge_headings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_headings(_boxes(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+COLUMN_GUTTERS_SQL = """
+WITH words AS (
+  SELECT * FROM page_boxes WHERE kind = 'word' AND y0 >= 0.10 * page_height AND y1 <= 0.92 * page_height
+), n AS (
+  SELECT file, page, count(*) AS n_words, any_value(page_width) AS w FROM words GROUP BY ALL HAVING count(*) >= 40
+), per_p AS (
+  SELECT n.file, n.page, n.n_words, n.w, p,
+         count(*) FILTER (WHERE x1 <= p / 100.0 * n.w) AS l,
+         count(*) FILTER (WHERE x0 >= p / 100.0 * n.w) AS r,
+         count(*) FILTER (WHERE x1 > p / 100.0 * n.w AND x0 < p / 100.0 * n.w) AS c
+  FROM n JOIN words USING (file, page), range(35, 66) AS t(p) GROUP BY ALL
+), best AS (
+  SELECT file, page, arg_min(p, (c, p)) AS p, min(c) AS c FROM per_p
+  WHERE l > 0.25 * n_words AND r > 0.25 * n_words GROUP BY ALL
+)
+SELECT n.file, n.page, n.n_words,
+       CASE WHEN b.c < 0.02 * n.n_words THEN b.p END AS gutter_pct,
+       CASE WHEN b.c < 0.02 * n.n_words THEN b.p / 100.0 * n.w END AS gutter_x,
+       b.c AS crossings
+FROM n LEFT JOIN best b USING (file, page)
+"""
+
+PAGE_MEDIA_SQL = """
+WITH per_page AS (
+  SELECT file, page,
+    count(*) FILTER (WHERE kind = 'image' AND (x1 - x0) * (y1 - y0) >= 0.03 * page_width * page_height) AS images,
+    count(*) FILTER (WHERE kind = 'shape' AND least(x1 - x0, y1 - y0) > 4
+                     AND (x1 - x0) * (y1 - y0) < 0.5 * page_width * page_height) AS shapes
+  FROM page_boxes GROUP BY ALL
+), flagged AS (
+  SELECT *, CASE WHEN images > 0 THEN 'imagem' WHEN shapes BETWEEN 13 AND 80 THEN 'diagrama_ou_tabela' END AS tipo
+  FROM per_page
+), shares AS (
+  SELECT *, count(*) FILTER (WHERE tipo = 'diagrama_ou_tabela') OVER (PARTITION BY file) / count(*) OVER (PARTITION BY file) AS s
+  FROM flagged
+)
+SELECT file, page, tipo FROM shares WHERE tipo = 'imagem' OR (tipo = 'diagrama_ou_tabela' AND s <= 0.8)
+"""
+
+TABLE_BLOCKS_SQL = """
+WITH plain AS (
+  SELECT * FROM page_boxes b WHERE NOT EXISTS (
+    SELECT 1 FROM page_boxes o WHERE o.layer = 'ocr' AND o.file = b.file AND o.page = b.page)
+), t AS (
+  SELECT file, page, seq AS table_seq, row_number() OVER (PARTITION BY file, page ORDER BY seq) AS table_no,
+         x0 AS tx0, y0 AS ty0, x1 AS tx1, y1 AS ty1 FROM plain WHERE kind = 'table'
+), pairs AS (
+  SELECT b.file, b.page, b.seq AS block_seq, t.table_seq, t.table_no,
+         greatest(least(b.x1, t.tx1) - greatest(b.x0, t.tx0), 0) * greatest(least(b.y1, t.ty1) - greatest(b.y0, t.ty0), 0)
+           / ((b.x1 - b.x0) * (b.y1 - b.y0)) AS share
+  FROM plain b JOIN t USING (file, page)
+  WHERE b.kind = 'block' AND (b.x1 - b.x0) * (b.y1 - b.y0) > 0
+)
+SELECT file, page, block_seq, arg_min(table_seq, table_seq) AS table_seq, arg_min(table_no, table_seq) AS table_no,
+       arg_min(share, table_seq) AS share
+FROM pairs WHERE share > 0.6 GROUP BY file, page, block_seq
+"""
