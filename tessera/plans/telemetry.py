@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.quantiles import interpolated_percentiles
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -168,13 +169,14 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_percentiles(requests: DataFrame) -> DataFrame:
-    """Exact p50/p95/p99 per run and scenario (linear interpolation between closest ranks)."""
-    p = F.percentile("latency_ms", F.array(*[F.lit(q) for q in QUANTILES]))
-    return (
-        requests.filter(F.col("latency_ms").isNotNull())
-        .groupBy("run", "scenario").agg(p.alias("p"))
-        .select("run", "scenario", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"), F.col("p")[2].alias("p99"))
-    )
+    """Exact p50/p95/p99 per run and scenario (linear interpolation between closest ranks).
+
+    Order statistics come from rank-window narrowing (``interpolated_percentiles``),
+    so no task ever holds a whole run's latencies.
+    """
+    per = interpolated_percentiles(requests, ["run", "scenario"], "latency_ms", QUANTILES)
+    cols = [F.max(F.when(F.col("quantile") == q, F.col("value"))).alias(name) for q, name in zip(QUANTILES, ("p50", "p95", "p99"))]
+    return per.groupBy("run", "scenario").agg(*cols)
 
 
 def slo_report(requests: DataFrame, targets: dict[str, float] = P95_TARGETS_MS) -> DataFrame:
