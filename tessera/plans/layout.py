@@ -337,3 +337,20 @@ SELECT file, page, block_seq, arg_min(table_seq, table_seq) AS table_seq, arg_mi
        arg_min(share, table_seq) AS share
 FROM pairs WHERE share > 0.6 GROUP BY file, page, block_seq
 """
+
+TRIAGE_PAGES_SQL = """
+WITH pages AS (
+  SELECT file, page, string_agg(text, chr(10) ORDER BY line_no) AS t FROM exam_lines GROUP BY file, page
+), kept AS (
+  SELECT file, page, t, replace(replace(t, 'Ɵ', ''), 'Ʃ', '') AS u FROM pages
+  WHERE NOT contains(t, 'RASCUNHO') AND length(t) >= 400
+), counted AS (
+  SELECT file, page, length(t) AS n_chars,
+    length(regexp_replace(u, '[^\\x{0180}-\\x{02FF}\\x{0340}-\\x{036F}\\x{03E2}-\\x{03FF}]', '', 'g')) AS bad_chars,
+    length(regexp_replace(u, '[^\\pL]', '', 'g')) AS letters,
+    length(regexp_replace(u, '[^\\pL]', '', 'g'))
+      - length(regexp_replace(u, '[^A-Za-z\\x{AA}\\x{B5}\\x{BA}\\x{C0}-\\x{D6}\\x{D8}-\\x{F6}\\x{F8}-\\x{17F}]', '', 'g')) AS high_letters
+  FROM kept
+)
+SELECT *, bad_chars >= 15 OR (letters >= 40 AND high_letters > 0.15 * letters) AS needs_ocr FROM counted
+"""
