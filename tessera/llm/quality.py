@@ -162,7 +162,10 @@ def learn(features: DataFrame, labels: DataFrame, sample_rows: int = TRAINING_RO
     A hash of the id picks ``sample_rows`` labelled documents if there are more.
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("int"))
-    picked = features.select("doc_id", "features").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "features", "quality").limit(sample_rows)
+    labelled = features.select("doc_id", "features").join(known, "doc_id").withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)))
+    # thinned out first, so that sorting and the driver see little more than the sample however large the corpus
+    share = min(1.0, 1.5 * sample_rows / max(1, labelled.count()))
+    picked = labelled.where(F.col("draw") < int(share * (1 << 30))).orderBy("draw", "doc_id", "features", "quality").limit(sample_rows)
     table = picked.select("features", "quality").toPandas()
     rows = np.array(table["features"].tolist(), dtype=float).reshape(len(table), len(FEATURES))
     return fit(rows, table["quality"].to_numpy(dtype=float), **settings)
