@@ -16,7 +16,8 @@ from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
 # An anchor element with an href attribute, and everything up to its closing tag.
-ANCHOR = r"""(?is)<a\s[^>]*?\bhref\s*=\s*["']([^"']*)["'][^>]*>(.*?)</a\s*>"""
+# The value may stand in quotes or bare.
+ANCHOR = r"""(?is)<a(?=\s)[^>]*?\shref\s*=\s*["']?((?<=["'])[^"']*|(?<!["'])[^\s"'>]+)["']?[^>]*>(.*?)</a\s*>"""
 PDF_HREF = r"(?i)\.pdf(\?|$)"
 OTHER_AREA = "Outras áreas"
 # Words left out of course slugs.
@@ -165,10 +166,10 @@ def rules(rule_sets: DataFrame, name: str) -> DataFrame:
 def first_rule(names: DataFrame, name_col: str, rule_rows: DataFrame, keys: list[str]) -> DataFrame:
     """For each row, the matching rule (regex found in ``name_col``) of lowest priority, as struct ``r``.
 
-    The rule table is a small fixed set, broadcast for a conditional join.
+    The rule table is a small fixed set, joined on the match itself.
     """
     renamed = rule_rows.select(*[F.col(c).alias("rule_" + c) for c in ("priority", "pattern", "slug", "label", "degree")])
-    matched = names.join(F.broadcast(renamed), F.expr(f"regexp({name_col}, rule_pattern)"), "left")
+    matched = names.join(renamed, F.expr(f"regexp({name_col}, rule_pattern)"), "left")
     rule = F.struct(*[F.col("rule_" + c).alias(c) for c in ("priority", "slug", "label", "degree")])
     return matched.groupBy(*keys).agg(F.min_by(rule, F.col("rule_priority")).alias("r"))
 

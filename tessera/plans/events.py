@@ -37,14 +37,14 @@ DEFAULT_RUN_DATE = "2026-03-05"
 
 def _decoded(lines: DataFrame) -> DataFrame:
     """Attach ``j`` (the typed fields, partial on type mismatches) and ``is_object``."""
-    return lines.withColumn("j", F.from_json("value", EVENT_SCHEMA)).withColumn(
+    return lines.withColumn("j", F.from_json("value", EVENT_SCHEMA, {"allowNonNumericNumbers": "false"})).withColumn(
         "is_object", F.json_object_keys("value").isNotNull()
     )
 
 
 def _to_timestamp(col_name: str) -> Column:
-    """ISO-8601 text to a timestamp; an offset or Z is honoured, none means UTC, junk is null."""
-    return F.expr(f"try_cast({col_name} as timestamp)")
+    """ISO-8601 text to a timestamp; an offset or Z is honoured, none means UTC; without a full date it is null."""
+    return F.when(F.col(col_name).rlike(r"^\d{4}-\d{2}-\d{2}"), F.col(col_name).try_cast("timestamp"))
 
 
 def parse_lines(lines: DataFrame, require_event_id: bool = True) -> DataFrame:
@@ -132,7 +132,7 @@ def lines_of_day(lines: DataFrame, day: dt.date) -> DataFrame:
 def product_facts(parsed: DataFrame) -> DataFrame:
     """Funnel counts, revenue, distinct users and conversion per (category, product_id, product_name)."""
     action = F.col("action")
-    revenue = F.sum(F.when(action == "checkout", F.col("price").cast("decimal(38,10)")))
+    revenue = F.sum(F.when(action == "checkout", F.col("price")))
     agg = parsed.groupBy("category", "product_id", "product_name").agg(
         F.count_if(action == "click").alias("total_clicks"),
         F.count_if(action == "add_to_cart").alias("total_cart_additions"),
@@ -158,7 +158,7 @@ def logistics_facts(parsed: DataFrame) -> DataFrame:
     checkouts = (
         parsed.filter(F.col("action") == "checkout")
         .groupBy("user_id", "dt")
-        .agg(F.count("*").alias("n_checkouts"), F.sum(F.col("price").cast("decimal(38,10)")).alias("value"))
+        .agg(F.count("*").alias("n_checkouts"), F.sum(F.col("price")).alias("value"))
     )
     updates = (
         parsed.filter((F.col("action") == "delivery_status_update") & F.col("user_id").isNotNull())

@@ -350,7 +350,7 @@ def assemble(spark: SparkSession, lines: DataFrame, boxes: DataFrame, cells: Dat
     q = q.join(med, ["booklet", "block_no"], "left").join(bad, ["booklet", "block_no"], "left")
 
     fg = F.when(F.col("tipo") == "objetiva", F.col("numero") <= 8).otherwise(F.col("numero") <= 2)
-    componente = F.when(F.col("competencia").isNotNull(), "FG").when(fg, "FG").otherwise("CE")
+    componente = F.when(fg, "FG").otherwise("CE")
     ident = F.format_string("%d-%s-%s-%s%02d", F.col("ano"), F.col("slug"), F.lower(componente),
                             F.when(F.col("tipo") == "objetiva", "q").otherwise("d"), F.col("numero"))
     alts = F.coalesce(F.col("alternativas"), F.create_map().cast("map<string,string>"))
@@ -377,7 +377,7 @@ def assemble(spark: SparkSession, lines: DataFrame, boxes: DataFrame, cells: Dat
 
 
 def with_reasons(records: DataFrame) -> DataFrame:
-    """First failing check: illegible, empty stem, options, key; then duplicate ids (first block wins)."""
+    """First failing check: illegible, empty stem, options, key; then ids repeated within a booklet (first block wins)."""
     n_opts = F.size("alternativas")
     letter = F.col("gabarito")
     objective = F.col("tipo_questao") == "objetiva"
@@ -390,7 +390,7 @@ def with_reasons(records: DataFrame) -> DataFrame:
               F.format_string("gabarito_%s_sem_alternativa", letter))
     )
     r = records.withColumn("motivo", reason)
-    first = F.row_number().over(Window.partitionBy("id").orderBy(F.col("origem.pdf"), "block_no"))
+    first = F.row_number().over(Window.partitionBy("origem.pdf", "id").orderBy("block_no"))
     return r.withColumn("motivo", F.when(first > 1, F.coalesce("motivo", F.lit("id_duplicado"))).otherwise(F.col("motivo")))
 
 
@@ -488,7 +488,10 @@ def best_booklet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_questions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Whole extraction: valid questions of the kept booklets, with rejects and a per-file report written beside."""
+    """Whole extraction: valid questions of the kept booklets, with rejects and a per-file report written beside.
+
+    Booklets passed over for a better one are reported too; their questions are rejects.
+    """
     folder = out or run_folder(spark, "extraction")
     lines, boxes, cells, rules = _pipeline(spark, tables_dir)
     r = with_reasons(assemble(spark, lines, boxes, cells, rules))
@@ -497,7 +500,8 @@ def extract_questions(spark: SparkSession, tables_dir: str, out: str | None = No
     cov = coverage(r, lines)
     g = gated(r, cov)
     kept = best_booklets(g).filter("kept").select(F.col("booklet").alias("pdf"))
-    g = g.join(kept, g["origem.pdf"] == kept["pdf"], "left_semi")
+    passed_over = F.when(F.col("pdf").isNull(), F.coalesce("motivo", F.lit("caderno_ignorado"))).otherwise(F.col("motivo"))
+    g = g.join(kept, g["origem.pdf"] == kept["pdf"], "left").withColumn("motivo", passed_over).drop("pdf")
     report(g, cov, lines, cells).write.mode("errorifexists").parquet(f"{folder}/report")
     g.filter(F.col("motivo").isNotNull()).select("id", "motivo", "origem", F.col("origem.pagina_inicio").alias("pagina")).write.mode(
         "errorifexists").parquet(f"{folder}/rejected")

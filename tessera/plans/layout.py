@@ -255,12 +255,12 @@ def merged_headings(boxes: DataFrame, y_tolerance: float = 2.0, x_tolerance: flo
         F.col("x1").alias("hx1"), F.col("y1").alias("hy1"))
     ocr_blocks = on_ocr.filter(F.col("layer") == "ocr")
     overlaps = (
-        (F.col("hy0") >= F.col("y0") - y_tolerance) & (F.col("hy1") <= F.col("y1") + y_tolerance)
-        & (F.col("hx0") >= F.col("x0") - x_tolerance) & (F.col("hx1") <= F.col("x1") + x_tolerance)
+        (F.col("hy0") <= F.col("y1") + y_tolerance) & (F.col("hy1") >= F.col("y0") - y_tolerance)
+        & (F.col("hx0") <= F.col("x1") + x_tolerance) & (F.col("hx1") >= F.col("x0") - x_tolerance)
     )
     touched = ocr_blocks.join(heads, ["file", "page"]).filter(overlaps).select("file", "page", "seq").distinct().withColumn("hit", F.lit(True))
     kept_lines = F.array_join(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"),
-                                       lambda l: ~F.upper(F.trim(l)).startswith("QUESTÃO")), "\n")
+                                       lambda l: ~F.upper(F.trim(l)).rlike("^QUEST[ÃA]O")), "\n")
     ocr_out = ocr_blocks.join(touched, ["file", "page", "seq"], "left").select(
         "file", "page", "seq", "x0", "x1", "y0", "page_width", F.lit("ocr").alias("source"),
         F.when(F.col("hit"), kept_lines).otherwise(F.col("text")).alias("text"))

@@ -22,7 +22,7 @@ SPLIT_AT_START = r"(?<!\p{L})(fi|fl|tt|ff)\s(?=\p{Ll})"
 CONTROL = r"[\u0000-\u001F\u007F-\u009F\u00AD]"
 WATERMARK = r"(?<!\S)VALIDINEP\S*"
 HEADING = r"(?iu)^QUESTÃO\s+(DISCURSIVA\s+)?(\d{1,2})$"
-OCR_HEADING = r"(?iu)^QUESTÃO\s+(DISCURSIVA\s+)?([0-9OSIl|B]{1,3})$"
+OCR_HEADING = r"^(?iu:QUESTÃO\s+(DISCURSIVA\s+)?)([0-9OSIl|B]{1,3})$"
 QUESTIONNAIRE = r"(?iu)QUESTIONÁRIO DE PERCEPÇÃO"
 MODEL_ANSWER_SPLIT = r"(?iu)PADRÃO (?:DE )?RESPOSTA"
 
@@ -50,8 +50,8 @@ def _rejoin_split_ligatures(text: Column) -> Column:
 
 
 def clean_text(text: Column) -> Column:
-    t = F.regexp_replace(text, WATERMARK, "")
-    t = F.regexp_replace(t, CONTROL, "")
+    t = F.regexp_replace(text, CONTROL, "")  # first, since control characters can hide a watermark
+    t = F.regexp_replace(t, WATERMARK, "")
     for lig, letters in LIGATURES:
         t = F.replace(t, F.lit(lig), F.lit(letters))
     return _rejoin_split_ligatures(t)

@@ -57,6 +57,8 @@ def output_root(spark: SparkSession) -> str:
     """
     conf = spark.conf.get(OUTPUT_CONF, None)
     if conf:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{conf.rstrip('/')}/checkpoints")
         return conf.rstrip("/")
     ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if ckpt:

@@ -57,7 +57,8 @@ def test_extraction_invariants(spark, sf01):
     n = checked.count()
     valid = checked.filter("motivo IS NULL").count()
     assert 0 < valid < n
-    assert checked.filter("motivo IS NULL").groupBy("id").count().filter("count > 1").count() == 0
+    # sibling booklets of an exam hold the same ids until the best one is chosen
+    assert checked.filter("motivo IS NULL").groupBy("origem.pdf", "id").count().filter("count > 1").count() == 0
     ok = checked.filter("motivo IS NULL AND tipo_questao = 'objetiva'")
     assert ok.filter(~F.size("alternativas").isin(4, 5)).count() == 0
     assert ok.filter(F.col("gabarito").isNotNull() & ~F.map_contains_key("alternativas", F.col("gabarito"))).count() == 0
