@@ -54,7 +54,10 @@ def cut(text: bytes | None, known: WordHashes) -> tuple[np.ndarray, np.ndarray,
     words = np.fromiter((known[w] for line in lines for w in line), np.uint64, n)
     pairs = np.full(n + 2 * REACH, np.iinfo(np.uint64).max, dtype=np.uint64)
     pairs[REACH : REACH + n - 1] = stir(words[:-1] * ODD[0] + words[1:])
-    lowest = np.lib.stride_tricks.sliding_window_view(pairs, 2 * REACH + 1).min(axis=1)
+    lowest, width = pairs, 1  # minima over windows that double until they reach 2 * REACH + 1
+    while width < 2 * REACH + 1:
+        step = min(width, 2 * REACH + 1 - width)
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
     cuts = np.flatnonzero(lowest[:-1] == pairs[REACH : REACH + n - 1])
     borders = np.unique(np.concatenate([[0], cuts, np.cumsum([len(line) for line in lines])]))
     starts, ends = borders[:-1], borders[1:]
@@ -64,18 +67,22 @@ def cut(text: bytes | None, known: WordHashes) -> tuple[np.ndarray, np.ndarray,
     return (starts[long], ends[long], shingles) if long.any() else None
 
 
+def per_paragraph(reduce: np.ufunc, shingle_values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Reduce the values of each paragraph's shingles to one."""
+    # every second slice runs from a paragraph's first shingle to its last
+    spans = np.stack([starts, ends - SHINGLE_WORDS + 1], axis=1).ravel()
+    return reduce.reduceat(np.append(shingle_values, np.uint64(0)), spans)[::2]
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
     """doc_id, start and words of every paragraph, its id (equal for equal shingles) and its band keys."""
     names = ["doc_id", "start", "words", "paragraph", "bands"]
 
-    def describe(doc_id: int | None, found: tuple) -> list[np.ndarray]:
+    def describe(found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[np.ndarray]:
         starts, ends, shingles = found
-        # each second slice of reduceat runs from a paragraph's first shingle to its last
-        spans = np.stack([starts, ends - SHINGLE_WORDS + 1], axis=1).ravel()
-        over = lambda reduce, values: reduce.reduceat(np.append(values, np.uint64(0)), spans)[::2]
-        lows = [over(np.minimum, stir(shingles * odd)) for odd in ODD[SHINGLE_WORDS:]]
+        lows = [per_paragraph(np.minimum, stir(shingles * odd), starts, ends) for odd in ODD[SHINGLE_WORDS:]]
         bands = [stir(sum(low * ODD[k] for k, low in enumerate(lows[b * BAND_ROWS : (b + 1) * BAND_ROWS])) + np.uint64(b)) for b in range(BANDS)]
-        return [starts, ends - starts, over(np.add, stir(shingles)), np.stack(bands, axis=1)]
+        return [starts, ends - starts, per_paragraph(np.add, stir(shingles), starts, ends), np.stack(bands, axis=1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -83,7 +90,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             ids, parts = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
                 if found := cut(text.as_py(), known):
-                    parts.append(describe(doc_id, found))
+                    parts.append(describe(found))
                     ids += [doc_id] * len(parts[-1][0])
             if parts:
                 start, words, own, bands = (np.concatenate(c) for c in zip(*parts))
@@ -102,12 +109,18 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
+            owns, sizes, values = [], [], []
             for text in batch.column("text").cast(pa.binary()):
                 if found := cut(text.as_py(), known):
                     starts, ends, shingles = found
-                    sets = [shingles[a : b - SHINGLE_WORDS + 1] for a, b in zip(starts, ends)]
-                    own = [int(stir(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
-                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["paragraph", "shingles"])
+                    count = ends - starts - SHINGLE_WORDS + 1
+                    owns.append(per_paragraph(np.add, stir(shingles), starts, ends))
+                    sizes.append(count)
+                    values.append(shingles[np.repeat(starts - np.cumsum(count) + count, count) + np.arange(count.sum())])
+            if owns:
+                bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+                sets = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(values).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(owns).view(np.int64)), sets], names=["paragraph", "shingles"])
 
     return docs.select("text").mapInArrow(run, "paragraph long, shingles array<long>")
 
