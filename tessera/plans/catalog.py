@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import fold_accents
+from tessera.functions.text import fold_accents, portuguese_stop_words
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -20,8 +20,9 @@ from tessera.sources.tables import read_table
 ANCHOR = r"""(?is)<a(?=\s)[^>]*?\shref\s*=\s*["']?((?<=["'])[^"']*|(?<!["'])[^\s"'>]+)["']?[^>]*>(.*?)</a\s*>"""
 PDF_HREF = r"(?i)\.pdf(\?|$)"
 OTHER_AREA = "Outras áreas"
-# Words left out of course slugs.
-SLUG_STOP_WORDS = ["de", "da", "do", "das", "dos", "e", "em", "a", "o", "para"]
+# Degrees by the word, or start of a word, that names them in a course or file name.
+DEGREE_BY_WORD = {"licenciatura": "Licenciatura", "tecnolog": "Tecnólogo", "tecnico": "Tecnólogo"}
+DEGREE_WORD = r"^(bacharel|licenciatura)"
 
 
 # ---------------------------------------------------------------- links
@@ -236,34 +237,33 @@ def running_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- course resolution
 
-def slug_of(name: Column) -> Column:
-    stops = F.array(*[F.lit(w) for w in SLUG_STOP_WORDS])
-    words = F.split(normalised_name(name), " ")
-    return F.array_join(F.filter(words, lambda w: (w != "") & ~F.array_contains(stops, w)), "-")
+def title_words(name: Column) -> Column:
+    """The words of a course name that tell courses apart: no remarks in parentheses, stop words or degrees."""
+    plain = normalised_name(F.regexp_replace(name, r"\([^)]*\)?", " "))
+    common = F.array(*[F.lit(w) for w in portuguese_stop_words()])
+    return F.filter(F.split(plain, " "), lambda w: (w != "") & ~F.array_contains(common, w) & ~w.rlike(DEGREE_WORD))
 
 
 def degree_of(text: Column) -> Column:
-    n = normalised_name(text)
-    return F.when(n.contains("licenciatura"), "Licenciatura").when(n.contains("tecnolog") | n.contains("tecnico"), "Tecnólogo").otherwise(
-        "Bacharelado"
-    )
+    """The degree a name mentions; a bachelor's course seldom says so."""
+    mentioned = F.regexp_extract(normalised_name(text), "(" + "|".join(DEGREE_BY_WORD) + ")", 1)
+    known = F.create_map(*[F.lit(x) for pair in DEGREE_BY_WORD.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, mentioned), F.lit("Bacharelado"))
 
 
 def resolved_courses(lines: DataFrame, rule_sets: DataFrame) -> DataFrame:
     """Course, degree, slug and area of each booklet: registry, else running header, else file name."""
     booklets = lines.filter(F.col("file").contains("_PV_")).select("file").distinct()
-    reg = registry_matches(booklets, rule_sets)
-    head = header_names(lines)
-    from_file = F.initcap(normalised_name(F.regexp_replace(F.col("file"), r"(?i)^\d{4}_|_pv(_\d+)?(?=\.pdf$)|\.pdf$", "")))
-    base = reg.join(head, "file", "left").withColumn(
-        "source", F.when(F.col("slug").isNotNull(), "registro").when(F.col("header_name").isNotNull(), "cabecalho").otherwise("arquivo")
-    )
-    base = base.withColumn("file_name", F.regexp_replace(from_file, r"(?i)^Pv ", ""))
-    name = F.coalesce(F.col("curso"), F.col("header_name"), F.col("file_name"))
-    grau = F.coalesce(F.col("grau"), degree_of(F.concat_ws(" ", F.col("file"), name)))
-    clean = F.trim(F.regexp_replace(name, r"(?i)\(.*?\)|bacharelado|licenciatura", ""))
-    slug = F.coalesce(F.col("slug"), F.concat(slug_of(clean), F.when(grau == "Licenciatura", "-licenciatura").otherwise("")))
-    resolved = base.select("file", name.alias("curso"), grau.alias("grau"), slug.alias("slug"), "source")
+    named = registry_matches(booklets, rule_sets).join(header_names(lines).select("file", "header_name"), "file", "left")
+    file_title = F.initcap(normalised_name(F.regexp_replace("file", r"^\d{4}_PV_", "")))
+    # The sources in order of trust; the first that knows the course gives its name.
+    sources = [("registro", F.col("curso")), ("cabecalho", F.col("header_name")), ("arquivo", file_title)]
+    found = F.coalesce(*[F.when(name.isNotNull(), F.struct(F.lit(s).alias("source"), name.alias("curso"))) for s, name in sources])
+    named = named.select("file", "slug", "grau", found.alias("found")).select("file", "slug", "grau", "found.*")
+    named = named.withColumn("grau", F.coalesce("grau", degree_of(F.concat_ws(" ", "file", "curso"))))
+    teaching = F.when(F.col("grau") == "Licenciatura", F.array(F.lit("licenciatura"))).otherwise(F.array())
+    derived = F.array_join(F.concat(title_words(F.col("curso")), teaching), "-")
+    resolved = named.withColumn("slug", F.coalesce("slug", derived))
     areas = rules(rule_sets, "area_rules")
     with_area = first_rule(resolved.withColumn("n", normalised_name(F.col("curso"))), "n", areas, ["file", "curso", "grau", "slug", "source"])
     return with_area.select("file", "curso", "grau", "slug", F.coalesce(F.col("r.label"), F.lit(OTHER_AREA)).alias("area"), "source")

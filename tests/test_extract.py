@@ -39,15 +39,38 @@ def test_passage_ends_at_last_citation(spark):
     assert r.enunciado == "A partir do texto, avalie."
 
 
+def test_ocr_options_mix_letters_and_circles(spark):
+    texts = [" Assinale a opção correta.", "O primeira", "B segunda", "O terceira", "que continua", "D quarta", "E quinta", "4", "Curso"]
+    r = X.options(block(spark, texts, ocr=True)).first()
+    assert r.options_start == 1
+    assert r.alternativas == {"A": "primeira", "B": "segunda", "C": "terceira que continua", "D": "quarta", "E": "quinta"}
+
+
+def test_options_are_the_last_run_and_may_start_on_the_next_line(spark):
+    texts = ["A frase inicial.", "B outra", "A", "um", "B dois", "C três", "D quatro"]
+    r = X.options(block(spark, texts)).first()
+    assert (r.options_start, r.alternativas) == (2, {"A": "um", "B": "dois", "C": "três", "D": "quatro"})
+
+
+def test_a_closing_source_stays_in_the_stem(spark):
+    df = block(spark, ["Leia o texto", "a seguir.", " Acesso em: 2 jan. 2020."])
+    r = X.passage_and_stem(df, X.options(df)).first()
+    assert (r.texto_base, r.enunciado) == ("", "Leia o texto a seguir.\n\nAcesso em: 2 jan. 2020.")
+
+
 def test_name_similarity_pairs(spark):
-    # Made-up file names.
-    left = spark.createDataFrame([("2022_PV_direito.pdf", 2022), ("2022_PV_xyz.pdf", 2022)], "id string, key int")
-    right = spark.createDataFrame([("2022_GB_direito.pdf", 2022), ("2022_GB_psicologia.pdf", 2022), ("2022_GB_abc.pdf", 2022)],
-                                  "id string, key int")
-    left = left.withColumn("toks", X.name_tokens(F.col("id")))
-    right = right.withColumn("toks", X.name_tokens(F.col("id")))
+    # Made-up file names and course registry.
+    rules = spark.createDataFrame([("course_registry", 1, "x", "s", name, None) for name in ("Gestão de Recursos Humanos", "Direito")],
+                                  "rule_set string, priority int, pattern string, slug string, label string, degree string")
+
+    def side(*names):
+        files = spark.createDataFrame([(n,) for n in names], "file string")
+        return X.with_name_tokens(files, X.short_forms(rules)).select(F.col("file").alias("id"), F.lit(2022).alias("key"), "toks")
+
+    left = side("2022_PV_direito.pdf", "2022_PV_gest_rec_humanos.pdf", "2022_PV_xyz.pdf")
+    right = side("2022_GB_gabarito_direito.pdf", "2022_GB_gestao_de_recursos.pdf", "2022_GB_psicologia.pdf", "2022_GB_abc.pdf")
     got = {(r.l_id, r.r_id) for r in X.similar_pairs(left, right).collect()}
-    assert got == {("2022_PV_direito.pdf", "2022_GB_direito.pdf")}
+    assert got == {("2022_PV_direito.pdf", "2022_GB_gabarito_direito.pdf"), ("2022_PV_gest_rec_humanos.pdf", "2022_GB_gestao_de_recursos.pdf")}
 
 
 def test_extraction_invariants(spark, sf01):
