@@ -8,20 +8,20 @@ windows; nothing is collected except the two-row day probe of the nightly scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.json_text import is_json_object, json_string
 from tessera.session import run_folder, use_utc
 from tessera.sources.tables import read_table
 
 # Fields of one event as the landed JSON carries them.
-EVENT_SCHEMA = (
-    "event_id STRING, timestamp STRING, user_id INT, product_id INT, product_name STRING, "
-    "category STRING, action STRING, price DOUBLE, delivery_status STRING"
-)
-EVENT_FIELDS = ["event_id", "timestamp", "user_id", "product_id", "product_name",
-                "category", "action", "price", "delivery_status"]
+EVENT_FIELDS = {"event_id": "STRING", "timestamp": "STRING", "user_id": "INT", "product_id": "INT", "product_name": "STRING",
+                "category": "STRING", "action": "STRING", "price": "DOUBLE", "delivery_status": "STRING"}
+# Text fields are read as VARIANT first, which remembers whether the JSON value was a string.
+EVENT_SCHEMA = ", ".join(f"{name} {'VARIANT' if kind == 'STRING' else kind}" for name, kind in EVENT_FIELDS.items())
 
 STAGING_VIEW = "stg_ecommerce_events"
 FACTS_DATABASE = "ecommerce_facts"
@@ -36,10 +36,11 @@ DEFAULT_RUN_DATE = "2026-03-05"
 # ---------------------------------------------------------------- parsing
 
 def _decoded(lines: DataFrame) -> DataFrame:
-    """Attach ``j`` (the typed fields, partial on type mismatches) and ``is_object``."""
-    return lines.withColumn("j", F.from_json("value", EVENT_SCHEMA, {"allowNonNumericNumbers": "false"})).withColumn(
-        "is_object", F.json_object_keys("value").isNotNull()
-    )
+    """Attach ``j`` (the typed fields, null on type mismatches) and ``is_object``."""
+    raw = lines.withColumn("raw", F.from_json("value", EVENT_SCHEMA, {"allowNonNumericNumbers": "false"}))
+    fields = [json_string(F.col(f"raw.{name}")) if kind == "STRING" else F.col(f"raw.{name}") for name, kind in EVENT_FIELDS.items()]
+    typed = F.struct(*[field.alias(name) for field, name in zip(fields, EVENT_FIELDS)])
+    return raw.withColumn("j", typed).withColumn("is_object", is_json_object(F.col("value"))).drop("raw")
 
 
 def _to_timestamp(col_name: str) -> Column:
@@ -199,19 +200,20 @@ def engagement(lines: DataFrame) -> DataFrame:
     )
 
 
-def window_counts(events: DataFrame) -> DataFrame:
-    """Events per product in five-minute windows sliding by one minute (each event in five windows)."""
+def window_counts(events: DataFrame, *keys: str) -> DataFrame:
+    """Events per product (and ``keys``) in five-minute windows sliding by one minute (each event in five windows)."""
     return (
-        events.groupBy("product_key", F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE).alias("w"))
+        events.groupBy(*keys, "product_key", F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE).alias("w"))
         .agg(F.count("*").alias("click_count"))
-        .select("product_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "click_count")
+        .select(*keys, "product_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "click_count")
     )
 
 
-def alert_records(windows: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+def alert_records(windows: DataFrame, threshold: int = ALERT_THRESHOLD, keep: Sequence[str] = ()) -> DataFrame:
     """Keyed alert records: ``{product}_{end millis}``, UTC-formatted bounds and the trend flag."""
     fmt = "yyyy-MM-dd HH:mm:ss"
     return windows.select(
+        *keep,
         F.concat_ws("_", F.col("product_key"), F.unix_millis("window_end").cast("string")).alias("row_key"),
         F.col("product_key").alias("product_id"),
         F.col("click_count").cast("bigint").alias("click_count"),

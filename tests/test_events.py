@@ -112,3 +112,14 @@ def test_late_events_equal_brute_force(spark, sf01):
     got = {tuple(r) for r in E.late_events(eng).collect()}
     assert got == _brute_force_late(rows)
     assert len(got) > 0
+
+
+def test_lines_are_parsed_strictly(spark):
+    # Made-up lines, each broken in one way.
+    values = ['{"event_id": "a", "price": 2}', '{"event_id": 5}', '{"event_id": "b"} tail', '{"event_id": "c"}]', '{"event_id": "d"}, "x": 1',
+              '{"event_id": "e", "price": "NaN", "timestamp": "12:30", "action": 7}', "[1]", "", None, " {\"event_id\": \"f\"} "]
+    lines = spark.createDataFrame([("f", i, None, v) for i, v in enumerate(values)], "file string, line_no int, arrived_at timestamp, value string")
+    got = {r.event_id: (r.price, r.action, r.event_timestamp) for r in E.parse_lines(lines).collect()}
+    assert got == {"a": (2.0, None, None), "e": (None, None, None), "f": (None, None, None)}
+    reasons = {r.line_no: r.reason for r in E.quarantine_lines(lines).collect()}
+    assert reasons == {1: "missing_event_id"} | {i: "malformed_json" for i in (2, 3, 4, 6, 7, 8)}
