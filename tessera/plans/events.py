@@ -253,6 +253,52 @@ def late_events(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
     return lost.select("file", "line_no", "product_key", "window_start", "watermark")
 
 
+def ordered_funnel(parsed: DataFrame) -> DataFrame:
+    """Users per product who clicked, then put it in the cart, then checked out, each at or after the step before.
+
+    Every step keeps one time per user and product, so repeated lines change nothing and the
+    joins between steps have one row per key on one side.
+    """
+    events = parsed.filter(F.col("event_timestamp").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    key = ["product_id", "user_id"]
+
+    def first(action: str, after: DataFrame | None = None) -> DataFrame:
+        rows = events.filter(F.col("action") == action).select(*key, F.col("event_timestamp").alias("t"))
+        if after is not None:
+            rows = rows.join(after, key).filter(F.col("t") >= F.col("reached"))
+        return rows.groupBy(*key).agg(F.min("t").alias("reached"))
+
+    clicked = first("click")
+    carted = first("add_to_cart", clicked)
+    bought = first("checkout", carted)
+    steps = [df.select("product_id", F.lit(n).alias("step")) for n, df in enumerate((clicked, carted, bought))]
+    counts = steps[0].union(steps[1]).union(steps[2]).groupBy("product_id").agg(
+        *[F.count_if(F.col("step") == n).alias(name) for n, name in enumerate(("clicked", "carted", "bought"))])
+    return counts.withColumns({"abandoned": F.col("carted") - F.col("bought"), "conversion": 100.0 * F.col("bought") / F.col("clicked")})
+
+
+def alert_episodes(events: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Overlapping or touching alerting windows of a product as one episode, with its peak and its events.
+
+    Events are counted per minute first: episodes begin and end on whole minutes, so their
+    minutes join by equality.
+    """
+    hot = window_counts(events).filter(F.col("click_count") >= threshold)
+    w = Window.partitionBy("product_key").orderBy("window_start")
+    opens = F.coalesce(F.col("window_start") > F.lag("window_end").over(w), F.lit(True))
+    numbered = hot.withColumn("opens", opens.cast("int")).withColumn("episode", F.sum("opens").over(w))
+    episodes = numbered.groupBy("product_key", "episode").agg(
+        F.min("window_start").alias("started_at"), F.max("window_end").alias("ended_at"), F.count("*").alias("alerts"),
+        F.max("click_count").alias("peak_count"),
+        F.min_by("window_start", F.struct(-F.col("click_count"), F.col("window_start"))).alias("peak_start"))
+    minutes = episodes.select("product_key", "episode", F.explode(F.expr(
+        "sequence(started_at, ended_at - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)")).alias("minute"))
+    per_minute = events.groupBy("product_key", F.date_trunc("minute", "event_time").alias("minute")).agg(F.count("*").alias("n"))
+    held = minutes.join(per_minute, ["product_key", "minute"]).groupBy("product_key", "episode").agg(F.sum("n").alias("events"))
+    return episodes.join(held, ["product_key", "episode"]).select(
+        F.col("product_key").alias("product_id"), "started_at", "ended_at", "alerts", "peak_count", "peak_start", "events")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,6 +375,14 @@ def trend_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_records(window_counts(engagement(_lines(spark, tables_dir))))
 
 
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ordered_funnel(parse_lines(_lines(spark, tables_dir)))
+
+
+def trend_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alert_episodes(engagement(_lines(spark, tables_dir)))
+
+
 def late_engagement_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_events(engagement(_lines(spark, tables_dir)))
 
@@ -450,3 +504,16 @@ WHERE CAST(arrived_at AS DATE) = DATE '2026-03-04' AND NOT starts_with(file, '_'
 DAILY_FACTS_SQL = PRODUCT_FACTS_SQL.replace(
     "FROM event_lines", "FROM (SELECT * FROM event_lines WHERE CAST(arrived_at AS DATE) = DATE '2026-03-04' AND NOT starts_with(file, '_'))"
 )
+
+PURCHASE_FUNNEL_SQL = PARSED_EVENTS_SQL + """
+, e AS (SELECT product_id, user_id, action, event_timestamp AS t FROM events
+        WHERE product_id IS NOT NULL AND user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+c AS (SELECT product_id, user_id, min(t) AS t FROM e WHERE action = 'click' GROUP BY ALL),
+a AS (SELECT e.product_id, e.user_id, min(e.t) AS t FROM e JOIN c USING (product_id, user_id)
+      WHERE action = 'add_to_cart' AND e.t >= c.t GROUP BY ALL),
+b AS (SELECT DISTINCT e.product_id, e.user_id, true AS paid FROM e JOIN a USING (product_id, user_id)
+      WHERE action = 'checkout' AND e.t >= a.t)
+SELECT product_id, count(*) AS clicked, count(a.t) AS carted, count(paid) AS bought,
+       count(a.t) - count(paid) AS abandoned, 100.0 * count(paid) / count(*) AS conversion
+FROM c LEFT JOIN a USING (product_id, user_id) LEFT JOIN b USING (product_id, user_id) GROUP BY product_id
+"""

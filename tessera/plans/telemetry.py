@@ -162,6 +162,34 @@ def backlog_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backlog(_samples(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- overview
+
+def service_minutes(samples: DataFrame) -> DataFrame:
+    """The service dashboard: one row per minute with any sample, null where a figure does not exist."""
+    rate, metric = F.col("rate"), F.col("metric")
+    requests = metric == "api_requests_total"
+    failed = F.coalesce(F.col("status").try_cast("int").between(500, 599), F.lit(False))
+    rates = rates_per_minute(samples).groupBy("window_start").agg(
+        F.sum(F.when(requests, rate)).alias("requests_per_second"),
+        F.sum(F.when(requests, F.when(failed, rate).otherwise(0.0))).alias("errors_per_second"),
+        F.sum(F.when(metric == "consumer_indexed_total", rate)).alias("indexed_per_second"),
+        F.sum(F.when(metric == "consumer_dlq_total", rate)).alias("dead_letters_per_second"))
+    latency = quantiles_per_minute(samples).groupBy("window_start").agg(
+        *[F.max(F.when(F.col("quantile") == q, F.col("value"))).alias(f"p{q * 100:.0f}") for q in QUANTILES])
+    lag = backlog(samples).groupBy(F.date_trunc("minute", "ts").alias("window_start")).agg(F.max("lag").alias("backlog"))
+    ratios = hit_ratios(samples).select(F.col("window_start").alias("five_minutes"), F.col("ratio").alias("hit_ratio"))
+    minutes = samples.select(F.date_trunc("minute", "ts").alias("window_start")).filter("window_start IS NOT NULL").distinct()
+    minutes = minutes.withColumn("five_minutes", F.window("window_start", "5 minutes").start)
+    out = minutes.join(rates, "window_start", "left").join(latency, "window_start", "left").join(lag, "window_start", "left")
+    return out.join(ratios, "five_minutes", "left").select(
+        "window_start", "requests_per_second", "errors_per_second", "p50", "p95", "p99", "hit_ratio",
+        "indexed_per_second", "dead_letters_per_second", "backlog")
+
+
+def operations_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service_minutes(_samples(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- load-test reports
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,3 +123,18 @@ def test_lines_are_parsed_strictly(spark):
     assert got == {"a": (2.0, None, None), "e": (None, None, None), "f": (None, None, None)}
     reasons = {r.line_no: r.reason for r in E.quarantine_lines(lines).collect()}
     assert reasons == {1: "missing_event_id"} | {i: "malformed_json" for i in (2, 3, 4, 6, 7, 8)}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_funnel_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_matches_sql(E.purchase_funnel(spark, tables), tables, E.PURCHASE_FUNNEL_SQL)
+
+
+def test_episodes_join_touching_windows(spark):
+    # Made-up bursts: two ten minutes apart, which touch no window of each other, and one a minute after the first.
+    start = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
+    times = [start + dt.timedelta(minutes=m, seconds=s) for m, n in ((0, 10), (1, 12), (20, 11)) for s in range(n)]
+    events = spark.createDataFrame([("7", t) for t in times] + [("8", start)], "product_key string, event_time timestamp")
+    got = sorted((r.started_at.minute, r.ended_at.minute, r.alerts, r.peak_count, r.peak_start.minute, r.events) for r in E.alert_episodes(events).collect())
+    assert got == [(16, 25, 5, 11, 16, 11), (56, 6, 6, 22, 57, 22)]

@@ -130,3 +130,16 @@ def test_counter_reset_is_an_increase(spark):
     df = spark.createDataFrame(rows, "metric string, series string, ts timestamp, le double, value double")
     r = T.rates_per_minute(df).first()
     assert r.status == "200" and abs(r.rate - (10 + 5 + 10 + 0) / 60) < 1e-12
+
+
+def test_overview_leaves_missing_figures_null(spark):
+    # Made-up samples: a counter over two minutes with one failing series, and a lone sample of another metric later.
+    def at(minute):
+        return dt.datetime(2026, 3, 5, 12, minute, tzinfo=dt.timezone.utc)
+
+    rows = [("api_requests_total", 'status="200"', at(0), None, 0.0), ("api_requests_total", 'status="200"', at(1), None, 60.0),
+            ("api_requests_total", 'status="503"', at(1), None, 0.0), ("api_requests_total", 'status="503"', at(2), None, 30.0),
+            ("other", "", at(9), None, 1.0)]
+    samples = spark.createDataFrame(rows, "metric string, series string, ts timestamp, le double, value double")
+    got = {r.window_start.minute: (r.requests_per_second, r.errors_per_second, r.p95, r.backlog) for r in T.service_minutes(samples).collect()}
+    assert got == {0: (None, None, None, None), 1: (1.0, 0.0, None, None), 2: (0.5, 0.5, None, None), 9: (None, None, None, None)}
