@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import fold_accents
 from tessera.plans.catalog import registry_matches, resolved_courses, rules, title_words
-from tessera.plans.layout import media, triage
+from tessera.plans.layout import markdown_tables, media, table_places, triage
 from tessera.plans.segment import (
     QUESTIONNAIRE,
     answer_entries,
@@ -33,6 +33,7 @@ from tessera.sources.tables import read_table
 
 EXTRACTOR_VERSION = "tessera-1"
 MIN_OCR_COVERAGE = 0.6
+MEDIA = "array<struct<pagina:int,tipo:string,conversao:string,conteudo:string>>"
 PAIR_THRESHOLD, PAIR_MARGIN = 0.4, 0.05
 # File-name words that name the document rather than the course.
 DOCUMENT_WORD = r"^(prova|gabarito|padrao|respostas?|caderno\d*|\d+)$"
@@ -272,6 +273,22 @@ def pair_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                  read_table(spark, tables_dir, "rule_sets"))
 
 
+# ---------------------------------------------------------------- tables of questions
+
+def question_tables(blocks: DataFrame, tables: DataFrame, places: DataFrame) -> DataFrame:
+    """(file, block_no, tables): each table goes to the question whose heading comes last before it.
+
+    Headings are counted in reading order within the table's page; a table above all of them
+    belongs to the question that runs on from an earlier page.
+    """
+    nth = F.row_number().over(Window.partitionBy("file", "first_page").orderBy("first_line"))
+    starts = blocks.select("file", "block_no", F.struct(F.col("first_page").alias("page"), nth.alias("headings")).alias("start"))
+    placed = tables.join(places, ["file", "page", "table_seq"]).withColumn("at", F.struct("page", "headings"))
+    owner = placed.join(starts, "file").filter(F.col("start") <= F.col("at")).groupBy("file", "page", "table_seq").agg(
+        F.max_by("block_no", "start").alias("block_no"), F.first("markdown").alias("markdown"), F.first("text").alias("text"))
+    return owner.groupBy("file", "block_no").agg(F.array_sort(F.collect_list(F.struct("page", "table_seq", "markdown", "text"))).alias("tables"))
+
+
 # ---------------------------------------------------------------- assembly and validation
 
 def assemble(spark: SparkSession, lines: DataFrame, boxes: DataFrame, cells: DataFrame, rule_sets: DataFrame,
@@ -319,7 +336,17 @@ def assemble(spark: SparkSession, lines: DataFrame, boxes: DataFrame, cells: Dat
     bad = q.select("booklet", "block_no", "first_page", "last_page", "ocr").join(illegible, "booklet").filter(
         ~F.col("ocr") & (F.col("bad_page") >= F.col("first_page")) & (F.col("bad_page") <= F.col("last_page"))
     ).select("booklet", "block_no").distinct().withColumn("illegible", F.lit(True))
-    q = q.join(med, ["booklet", "block_no"], "left").join(bad, ["booklet", "block_no"], "left")
+    held = materialise(question_tables(bl, markdown_tables(cells, boxes), table_places(boxes)), f"{work}/tables")
+    q = q.join(med, ["booklet", "block_no"], "left").join(bad, ["booklet", "block_no"], "left").join(
+        held.withColumnRenamed("file", "booklet"), ["booklet", "block_no"], "left")
+    tables = F.coalesce("tables", F.array().cast(held.schema["tables"].dataType))
+    as_media = F.transform(tables, lambda t: F.struct(t["page"].cast("int").alias("pagina"), F.lit("tabela").alias("tipo"),
+                                                      F.lit("markdown").alias("conversao"), t["markdown"].alias("conteudo")))
+    # A page flagged for its lines alone needs no conversion once its table has been read.
+    pending = F.filter(F.coalesce("midia", F.array().cast(MEDIA)), lambda m: (m["tipo"] == "imagem") | ~F.exists(
+        tables, lambda t: t["page"] == m["pagina"]))
+    q = q.withColumn("midia", F.concat(as_media, pending).cast(MEDIA)).withColumn(
+        "tabelas_texto", F.array_join(F.transform(tables, lambda t: t["text"]), " "))
 
     fg = F.when(F.col("tipo") == "objetiva", F.col("numero") <= 8).otherwise(F.col("numero") <= 2)
     componente = F.when(fg, "FG").otherwise("CE")
@@ -332,9 +359,7 @@ def assemble(spark: SparkSession, lines: DataFrame, boxes: DataFrame, cells: Dat
         F.coalesce(F.col("key_annulled"), F.lit(False)).alias("anulada"),
         "texto_base", "enunciado", alts.alias("alternativas"),
         F.col("key_letter").alias("gabarito"), F.col("padrao").alias("padrao_resposta"),
-        (F.size(F.coalesce("midia", F.array())) > 0).alias("tem_midia_nao_textual"),
-        F.coalesce("midia", F.array().cast("array<struct<pagina:int,tipo:string,conversao:string,conteudo:string>>")).alias("midia"),
-        F.lit("").alias("tabelas_texto"),
+        (F.size("midia") > 0).alias("tem_midia_nao_textual"), "midia", "tabelas_texto",
         F.coalesce("objetos", F.array().cast("array<string>")).alias("objetos_conhecimento"),
         F.when(F.col("competencia").isNotNull(), F.array("competencia")).otherwise(F.array().cast("array<string>")).alias("competencias"),
         F.when(F.col("habilidade").isNotNull(), F.array("habilidade")).otherwise(F.array().cast("array<string>")).alias("habilidades"),

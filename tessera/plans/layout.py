@@ -235,6 +235,21 @@ def markdown_tables(cells: DataFrame, boxes: DataFrame) -> DataFrame:
                        markdown.alias("markdown"), plain.alias("text"))
 
 
+def table_places(boxes: DataFrame) -> DataFrame:
+    """(file, page, table_seq, headings): how many question headings come before each table in its page's reading order."""
+    blocks = boxes.filter((F.col("kind") == "block") & (F.col("layer") == "text"))
+    heads = top_two_headings(blocks)
+    two_columns = F.col("h2_x0").isNotNull() & (F.abs(F.col("h1_x0") - F.col("h2_x0")) > 0.25 * F.col("page_width"))
+    right = two_columns & ((F.col("x0") + F.col("x1")) / 2 >= F.col("page_width") / 2)
+    heading = (F.col("kind") == "block") & (F.col("layer") == "text") & F.coalesce(is_heading_block(F.col("text")), F.lit(False))
+    marks = boxes.filter((F.col("kind") == "table") | heading).join(heads, ["file", "page"], "left").select(
+        "file", "page", "seq", "kind", F.coalesce(right, F.lit(False)).alias("right"), "y0", "x0", heading.cast("int").alias("h"))
+    order = Window.partitionBy("file", "page").orderBy("right", "y0", "x0", "seq")
+    placed = marks.withColumn("headings", F.sum("h").over(order)).filter(F.col("kind") == "table")
+    number = F.row_number().over(Window.partitionBy("file", "page").orderBy("seq"))
+    return placed.select("file", "page", number.alias("table_seq"), "headings")
+
+
 def tables_to_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markdown_tables(read_table(spark, tables_dir, "table_cells"), _boxes(spark, tables_dir))
 

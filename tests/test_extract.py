@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tessera.plans import extract as X
+from tessera.plans.layout import table_places
 
 
 def block(spark, texts, ocr=False):
@@ -85,3 +86,24 @@ def test_extraction_invariants(spark, sf01):
     ok = checked.filter("motivo IS NULL AND tipo_questao = 'objetiva'")
     assert ok.filter(~F.size("alternativas").isin(4, 5)).count() == 0
     assert ok.filter(F.col("gabarito").isNotNull() & ~F.map_contains_key("alternativas", F.col("gabarito"))).count() == 0
+
+
+def test_tables_go_to_the_question_they_follow(spark):
+    # Made-up booklet: question 1 runs on from page 1, questions 2 and 3 start on page 2.
+    blocks = spark.createDataFrame([("f", 1, 1, 1), ("f", 2, 2, 40), ("f", 3, 2, 60)], "file string, block_no int, first_page int, first_line int")
+    tables = spark.createDataFrame([("f", 2, n, f"| {n} |", str(n)) for n in (1, 2, 3)],
+                                   "file string, page int, table_seq int, markdown string, text string")
+    places = [("table", 50.0, None), ("block", 100.0, "QUESTÃO 2"), ("table", 150.0, None), ("block", 200.0, "QUESTÃO 3"), ("table", 250.0, None)]
+    boxes = spark.createDataFrame([("f", 2, n, kind, "text", 40.0, y, 200.0, y + 20, 600.0, 800.0, text) for n, (kind, y, text) in enumerate(places)],
+                                  "file string, page int, seq int, kind string, layer string, x0 double, y0 double, x1 double, y1 double, "
+                                  "page_width double, page_height double, text string")
+    got = {r.block_no: [t.text for t in r.tables] for r in X.question_tables(blocks, tables, table_places(boxes)).collect()}
+    assert got == {1: ["1"], 2: ["2"], 3: ["3"]}
+
+
+def test_the_booklet_with_more_valid_questions_is_kept(spark):
+    # Made-up records: the second booklet of one exam has three valid questions, the first two.
+    rows = [(2020, f"2020-direito-ce-q{n:02d}", (pdf,), None if ok else "x") for pdf, valid in (("a.pdf", 2), ("b.pdf", 3)) for n, ok in
+            ((n, n < valid) for n in range(4))]
+    records = spark.createDataFrame(rows, "ano int, id string, origem struct<pdf:string>, motivo string")
+    assert {r.booklet: (r.valid, r.kept) for r in X.best_booklets(records).collect()} == {"a.pdf": (2, False), "b.pdf": (3, True)}
