@@ -356,10 +356,12 @@ def daily_event_facts(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN
     facts_dir = run_folder(spark, "facts")
     for name, facts in (("product_performance", product_facts(staged)), ("logistics_summary", logistics_facts(staged))):
         facts.write.mode("errorifexists").parquet(f"{facts_dir}/{name}")
-        # Each run's facts live in their own folder; the table is re-pointed at it, so replacing
-        # the table never deletes the files a reader of the previous version may still hold.
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{facts_dir}/{name}'")
+        # Each run's facts live in their own folder and the table is pointed at it: readers always find
+        # the table, and those of the previous version keep their files.
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{facts_dir}/{name}'")
+        else:
+            spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{facts_dir}/{name}'")
     return spark.table(f"{database}.product_performance")
 
 
