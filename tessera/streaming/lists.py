@@ -81,11 +81,14 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     yield pd.DataFrame(out, columns=cols)
 
 
-def maintain_lists(events: DataFrame, questions: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Start the keyed-state query; snapshots and refusals land in ``sink`` per micro-batch."""
+def maintain_lists(events: DataFrame, questions: DataFrame, sink: str, checkpoint: str, late_by: str = "1 hour") -> StreamingQuery:
+    """Start the keyed-state query; snapshots and refusals land in ``sink`` per micro-batch.
+
+    Events may arrive up to ``late_by`` behind the newest event of any user; older ones are dropped.
+    """
     known = questions.select("id").distinct().withColumn("known", F.lit(True))
     flagged = events.join(known, "id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
-    keyed = flagged.withWatermark("ts", "0 seconds").groupBy("user").applyInPandasWithState(
+    keyed = flagged.withWatermark("ts", late_by).groupBy("user").applyInPandasWithState(
         _update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
