@@ -1,7 +1,7 @@
 """Find passages that repeat across documents, also where they stand inside other paragraphs.
 
-Lines are cut into short paragraphs at places that the words themselves decide, so a passage copied
-into another text is cut alike there. Paragraphs whose MinHash bands collide are joined and compared
+Texts are cut into short paragraphs at places that the words themselves decide, so a passage copied
+into another text is cut alike there, however its lines are broken. Paragraphs whose MinHash bands collide are joined and compared
 by the exact Jaccard similarity of their five-word shingles; what is alike forms clusters. Adjoining
 repeated paragraphs make up a passage, and passages too short to matter are left alone.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.text import UPPER
 from tessera.session import materialise, run_folder
 from tessera.sources.tables import read_table
 
@@ -26,18 +25,11 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 4, 2  # paragraphs at the least similarity collide with 98 % certainty, at 0.9 with 99.9 %
 REACH = 6  # a cut is the lowest of the word pairs up to this far on both sides
 LEAST_PARAGRAPH, LEAST_PASSAGE = 7, 12
-LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 ODD = np.array([xxhash.xxh64_intdigest(str(k)) | 1 for k in range(SHINGLE_WORDS + BANDS * BAND_ROWS)], dtype=np.uint64)
-
-
-class WordHashes(dict):
-    """Hash of each word met so far; starts anew when it has grown large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+IN_WORD = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
+BYTE_VALUES = np.array([xxhash.xxh64_intdigest(bytes([b]).lower()) if IN_WORD[b] else 0 for b in range(256)], dtype=np.uint64)
+BASE = xxhash.xxh64_intdigest("base") | 5
+INVERSE = pow(BASE, -1, 2**64)
 
 
 def stir(x: np.ndarray) -> np.ndarray:
@@ -45,21 +37,50 @@ def stir(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def cut(text: bytes | None, known: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+class WordHashes:
+    """Hashes all words of a text at once: polynomials over its bytes, as differences of one running sum."""
+
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(1, dtype=np.uint64)
+
+    def __call__(self, text: bytes) -> np.ndarray:
+        """The hash of each word in order; A-Z count as lower case."""
+        data = np.frombuffer(text + b"\n", dtype=np.uint8)
+        if len(data) >= len(self.up):
+            self.up, self.down = (np.full(2 * len(data), base, dtype=np.uint64) for base in (BASE, INVERSE))
+            for powers in (self.up, self.down):
+                powers[0] = 1
+                np.multiply.accumulate(powers, out=powers)
+        edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        sums = BYTE_VALUES[data]
+        sums *= self.up[: len(data)]
+        np.cumsum(sums, out=sums)  # the byte after a word adds nothing, so sums[end] is the sum up to the word's end
+        before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+        return stir((sums[ends] - before) * self.down[starts])
+
+
+def spread(cuts: np.ndarray) -> np.ndarray:
+    """Thin out the cuts that only ties put close together, as where a text says the same few words over and over."""
+    apart = np.diff(cuts, prepend=-REACH - 1) > REACH
+    steps = (cuts - np.maximum.accumulate(np.where(apart, cuts, 0))) // (2 * REACH + 1)
+    return cuts[apart | (np.diff(steps, prepend=0) > 0)]
+
+
+def cut(text: bytes | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """First word and end of each paragraph of a text, and the hashes of all its shingles; None if it has none."""
-    lines = [line.split() for line in (text or b"").translate(LOWER).split(b"\n")]
-    n = sum(map(len, lines))
+    words = hashes(text or b"")
+    n = len(words)
     if n < LEAST_PARAGRAPH:
         return None
-    words = np.fromiter((known[w] for line in lines for w in line), np.uint64, n)
     pairs = np.full(n + 2 * REACH, np.iinfo(np.uint64).max, dtype=np.uint64)
     pairs[REACH : REACH + n - 1] = stir(words[:-1] * ODD[0] + words[1:])
     lowest, width = pairs, 1  # minima over windows that double until they reach 2 * REACH + 1
     while width < 2 * REACH + 1:
         step = min(width, 2 * REACH + 1 - width)
         lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-    cuts = np.flatnonzero(lowest[:-1] == pairs[REACH : REACH + n - 1])
-    borders = np.unique(np.concatenate([[0], cuts, np.cumsum([len(line) for line in lines])]))
+    cuts = spread(np.flatnonzero(lowest[:-1] == pairs[REACH : REACH + n - 1]))
+    borders = np.concatenate([[0], cuts[cuts > 0], [n]])
     starts, ends = borders[:-1], borders[1:]
     long = ends - starts >= LEAST_PARAGRAPH
     size = n - SHINGLE_WORDS + 1
@@ -85,11 +106,11 @@ def paragraphs(docs: DataFrame) -> DataFrame:
         return [starts, ends - starts, per_paragraph(np.add, stir(shingles), starts, ends), np.stack(bands, axis=1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        hashes = WordHashes()
         for batch in batches:
             ids, parts = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
-                if found := cut(text.as_py(), known):
+                if found := cut(text.as_py(), hashes):
                     parts.append(describe(found))
                     ids += [doc_id] * len(parts[-1][0])
             if parts:
@@ -107,11 +128,11 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     """The shingle hashes of every paragraph: (paragraph, shingles)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        hashes = WordHashes()
         for batch in batches:
             owns, sizes, values = [], [], []
             for text in batch.column("text").cast(pa.binary()):
-                if found := cut(text.as_py(), known):
+                if found := cut(text.as_py(), hashes):
                     starts, ends, shingles = found
                     count = ends - starts - SHINGLE_WORDS + 1
                     owns.append(per_paragraph(np.add, stir(shingles), starts, ends))

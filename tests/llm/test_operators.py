@@ -167,6 +167,27 @@ def test_passages_inside_other_texts_are_found(spark, odd_docs):
     assert {r.doc_id for r in passages.repeated_passages(odd_docs).collect()} >= {1, 2, 3}
 
 
+def test_passages_are_found_across_line_breaks_and_in_monotonous_texts(spark):
+    verse = prose(50, 60).split()
+    by_five = "\n".join(" ".join(verse[k : k + 5]) for k in range(0, 60, 5))
+    rows = [
+        (1, f"{prose(60, 30)}\n{by_five}"), (2, f"{' '.join(verse)} {prose(61, 30)}"),
+        (3, f"{prose(62, 31)} {'tora ' * 55}{prose(63, 31)}"), (4, "Tora\t" * 300), (5, f"{prose(64, 20)} {'so la ti ' * 20}"), (6, "so la ti " * 17),
+        (7, prose(65, 200)),
+    ]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1, 2, 3, 4, 5, 6}
+
+
+def test_word_hashes_tell_words_apart():
+    hashes, seen = passages.WordHashes(), {}
+    for text in ("", " \n", "a", " B\n\na ab BA ", f"É é\u00a0x {prose(1, 5000)}", "ab" * 3000 + " x"):
+        words = text.encode().translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")).split()
+        found = hashes(text.encode()).tolist()
+        assert len(found) == len(words) and all(seen.setdefault(w, h) == h for w, h in zip(words, found))
+    assert len(set(seen.values())) == len(seen)
+
+
 def test_classifier_separates_unseen_rows_and_survives_one_kind_of_label(spark, odd_docs):
     rng = np.random.default_rng(3)
     rows = rng.normal(size=(4000, len(quality.FEATURES)))
