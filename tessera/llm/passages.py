@@ -171,8 +171,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_PASSAGE) -> Data
     """Passages of at least ``least_words`` words that occur more than once.
 
     Returns doc_id, start and end (word numbers), first_doc_id (the smallest id with a part of the
-    passage) and removed: whether the passage goes, because an earlier copy stays. Documents without
-    repeated passages don't appear. Needs doc_id and text. Repeated rows of one document count once;
+    passage) and removed: whether the passage goes, because an earlier copy stays. A passage of which
+    only some paragraphs have an earlier copy is given in parts, which can be shorter than
+    ``least_words``: the first copy of every paragraph stays. Documents without repeated passages don't appear. Needs doc_id and text. Repeated rows of one document count once;
     documents without an id count as one document.
     """
     spark = docs.sparkSession
@@ -184,17 +185,20 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_PASSAGE) -> Data
     repeats = placed.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     repeats = materialise(repeats.select("cluster", "first"), run_folder(spark, "paragraph_clusters"))
     copies = placed.join(repeats, "cluster").withColumn("end", F.col("start") + F.col("words"))
-    # a passage goes on as long as the next repeated paragraph starts where the last one ended
-    order = Window.partitionBy("doc_id").orderBy("start", "end")
+    copies = copies.withColumn("removed", ~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
+    # a passage goes on as long as the next repeated paragraph starts where the last one ended; what stays and what goes are parts of it
+    order = Window.partitionBy("doc_id").orderBy("start", "end", "removed")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     opens = F.coalesce(F.col("start") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    runs = copies.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    whole = runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.min("first.doc_id").alias("first_doc_id"),
-        F.max(~F.struct("doc_id", "start").eqNullSafe(F.col("first"))).alias("removed"),
+    turns = opens | (F.col("removed") != F.lag("removed").over(order))
+    runs = copies.withColumns({"opens": opens.cast("int"), "turns": turns.cast("int")})
+    runs = runs.withColumns({"run": F.sum("opens").over(so_far), "part": F.sum("turns").over(so_far)})
+    parts = runs.groupBy("doc_id", "run", "part").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first.doc_id").alias("first_doc_id"), F.first("removed").alias("removed")
     )
-    return whole.where(F.col("end") - F.col("start") >= least_words).drop("run")
+    run = Window.partitionBy("doc_id", "run")
+    whole = parts.withColumn("length", F.max("end").over(run) - F.min("start").over(run))
+    return whole.where(F.col("length") >= least_words).drop("run", "part", "length")
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -167,6 +167,17 @@ def test_passages_inside_other_texts_are_found(spark, odd_docs):
     assert {r.doc_id for r in passages.repeated_passages(odd_docs).collect()} >= {1, 2, 3}
 
 
+def test_copies_that_quote_an_earlier_text_keep_their_own_words_once(spark):
+    quote, body = prose(50, 80), f"{prose(60, 120)} {prose(50, 80)} {prose(61, 120)}"
+    docs = spark.createDataFrame([(1, f"{prose(62, 60)} {quote} {prose(63, 60)}"), (2, body), (3, body)], "doc_id long, text string")
+    gone = {k: set() for k in (1, 2, 3)}
+    for r in passages.repeated_passages(docs).collect():
+        assert r.start < r.end and r.removed == (r.first_doc_id < r.doc_id)
+        gone[r.doc_id] |= set(range(r.start, r.end)) if r.removed else set()
+    assert not gone[1] and gone[3] >= set(range(6, 314))  # a few words at the ends are too short for a paragraph
+    assert set(range(140, 180)) <= gone[2] <= set(range(120, 200))  # the quotation goes, the text around it stays
+
+
 def test_passages_are_found_across_line_breaks_and_in_monotonous_texts(spark):
     verse = prose(50, 60).split()
     by_five = "\n".join(" ".join(verse[k : k + 5]) for k in range(0, 60, 5))
