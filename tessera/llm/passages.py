@@ -1,7 +1,7 @@
 """Find passages that repeat across documents, also where they stand inside other paragraphs.
 
 Texts are cut into short paragraphs at places that the words themselves decide, so a passage copied
-into another text is cut alike there, however its lines are broken. Paragraphs whose MinHash bands collide are joined and compared
+into another text is cut alike there, however its lines are broken. Paragraphs whose MinHash bands collide are all compared
 by the exact Jaccard similarity of their five-word shingles; what is alike forms clusters. Adjoining
 repeated paragraphs make up a passage, and passages too short to matter are left alone.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
+from tessera.llm.simhash import joined_roots
 from tessera.session import materialise, run_folder
 from tessera.sources.tables import read_table
 
@@ -25,6 +26,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 4, 2  # paragraphs at the least similarity collide with 98 % certainty, at 0.9 with 99.9 %
 REACH = 6  # a cut is the lowest of the word pairs up to this far on both sides
 LEAST_PARAGRAPH, LEAST_PASSAGE = 7, 12
+TILE_ROWS = 4096
+PAIRS_AT_ONCE = 1 << 16
 ODD = np.array([xxhash.xxh64_intdigest(str(k)) | 1 for k in range(SHINGLE_WORDS + BANDS * BAND_ROWS)], dtype=np.uint64)
 IN_WORD = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
 BYTE_VALUES = np.array([xxhash.xxh64_intdigest(bytes([b]).lower()) if IN_WORD[b] else 0 for b in range(256)], dtype=np.uint64)
@@ -146,25 +149,92 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "paragraph long, shingles array<long>")
 
 
-def similar(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Links (a, b) between different paragraphs whose Jaccard similarity reaches ``SIMILARITY``.
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count says, in one array."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
-    A bucket's paragraphs are compared with its lowest and its highest one, not all with all.
+
+def alike(buckets: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """For each paragraph the lowest row that links of at least ``SIMILARITY`` within its bucket connect it with.
+
+    ``sizes`` says how many of the ``shingles`` belong to each row; a row's shingles all differ. Two
+    sets this similar share one of their few rarest shingles, whatever the order among equally rare
+    ones, so only rows that do are compared; a phrase that a whole bucket has in common costs nothing.
+    """
+    n = len(shingles)
+    rows, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+    _, number, uses = np.unique(stir(shingles + stir(buckets)[rows]), return_inverse=True, return_counts=True)
+    number = number[np.lexsort((number, uses[number], rows))]
+    held = np.sort(rows * n + number)
+    rare = np.arange(n) - starts[rows] <= (sizes - np.ceil(SIMILARITY * sizes - 1e-9))[rows]
+    order = np.argsort(number[rare], kind="stable")
+    member, shared = rows[rare][order], number[rare][order]
+    later = np.searchsorted(shared, shared, "right") - np.arange(len(shared)) - 1
+    load = np.cumsum(later)
+    root, at = np.arange(len(sizes)), 0
+    while at < len(member):
+        to = max(at + 1, int(np.searchsorted(load, (load[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
+        a, b = np.repeat(member[at:to], later[at:to]), member[ranges(np.arange(at, to) + 1, later[at:to])]
+        apart = root[a] != root[b]
+        a, b, at = a[apart], b[apart], to
+        if not len(a):
+            continue
+        wanted = np.repeat(b, sizes[a]) * n + number[ranges(starts[a], sizes[a])]
+        found = held[np.minimum(np.searchsorted(held, wanted), n - 1)] == wanted
+        common = np.add.reduceat(found, np.cumsum(sizes[a]) - sizes[a], dtype=np.int64)
+        near = common >= SIMILARITY * (sizes[a] + sizes[b] - common)
+        root = joined_roots(len(root), iter([(root[a[near]], root[b[near]])]))[root]
+    return root
+
+
+def bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows (bucket, paragraph, shingles), sorted by bucket, into links that span what is alike."""
+
+    def link(rows: pa.Table) -> pa.RecordBatch:
+        sets = pa.concat_arrays(rows["shingles"].chunks)
+        sizes, shingles = sets.value_lengths().to_numpy().astype(np.int64), sets.flatten().to_numpy().view(np.uint64)
+        root = alike(rows["bucket"].to_numpy().view(np.uint64), sizes, shingles)
+        led, own = np.flatnonzero(root != np.arange(len(root))), rows["paragraph"].to_numpy()
+        return pa.RecordBatch.from_arrays([pa.array(own[led]), pa.array(own[root[led]])], names=["a", "b"])
+
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]) if rest else rows
+        if not len(rows):
+            continue
+        buckets = rows["bucket"].to_numpy()
+        whole = int(np.searchsorted(buckets, buckets[-1]))  # the last bucket may go on in the next batch
+        if whole:
+            yield link(rows.slice(0, whole))
+        rest = rows.slice(whole)
+    if rest:
+        yield link(rest)
+
+
+def similar(docs: DataFrame, found: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Links (a, b) that connect all paragraphs of a bucket whose Jaccard similarity reaches ``SIMILARITY``.
+
+    Only a spanning set is returned, never all pairs. A bucket of more than ``tile_rows`` paragraphs is
+    dealt out as tiles: every two of them still meet, in tasks of bounded size.
     """
     spark = docs.sparkSession
     banded = found.select("paragraph", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high")).where("low < high")
-    shared = materialise(shared, run_folder(spark, "paragraph_bands"))
-    ends = banded.join(shared, "band").select("paragraph", F.explode(F.array("low", "high")).alias("other"))
-    pairs = ends.where("paragraph <> other").select(F.least("paragraph", "other").alias("a"), F.greatest("paragraph", "other").alias("b"))
-    pairs = materialise(pairs.distinct(), run_folder(spark, "paragraph_pairs"))
-    asked = pairs.select(F.col("a").alias("paragraph")).union(pairs.select("b")).distinct()
+    shared = materialise(shared.select("band"), run_folder(spark, "paragraph_bands"))
+    members = materialise(banded.join(shared, "band").distinct(), run_folder(spark, "paragraph_buckets"))
+    asked = members.select("paragraph").distinct()
     sets = shingle_sets(docs).join(asked, "paragraph", "left_semi").groupBy("paragraph").agg(F.first("shingles").alias("shingles"))
-    sets = materialise(sets, run_folder(spark, "paragraph_sets"))
-    both = pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("paragraph").alias("b"), F.col("shingles").alias("y")), "b"
+    sets = materialise(sets.select("paragraph", F.array_distinct("shingles").alias("shingles")), run_folder(spark, "paragraph_sets"))
+    large = members.groupBy("band").count().where(F.col("count") > tile_rows)
+    large = materialise(large.select("band", F.ceil(F.col("count") / tile_rows).cast("int").alias("parts")), run_folder(spark, "paragraph_large"))
+    part = F.pmod(F.xxhash64("paragraph"), F.col("parts")).cast("int")
+    tiles = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64("band", F.least(part, other), F.greatest(part, other)))
+    tiled = members.join(large, "band", "left").select(
+        "paragraph", F.explode(F.when(F.col("parts").isNull(), F.array("band")).otherwise(tiles)).alias("bucket")
     )
-    return both.where(F.size(F.array_intersect("x", "y")) >= SIMILARITY * F.size(F.array_union("x", "y"))).select("a", "b")
+    dealt = tiled.join(sets, "paragraph").repartition("bucket").sortWithinPartitions("bucket")
+    return dealt.select("bucket", "paragraph", "shingles").mapInArrow(bucket_links, "a long, b long")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_PASSAGE) -> DataFrame:

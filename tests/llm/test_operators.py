@@ -178,6 +178,25 @@ def test_copies_that_quote_an_earlier_text_keep_their_own_words_once(spark):
     assert set(range(140, 180)) <= gone[2] <= set(range(120, 200))  # the quotation goes, the text around it stays
 
 
+def test_all_similar_paragraphs_of_a_bucket_are_linked(spark):
+    rows = [(k, f"{prose(k // 3, 60)} {'xyz'[k % 3]} {prose(k // 3 + 500, 9)}") for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {r.paragraph: set(r.shingles) for r in passages.shingle_sets(docs).collect()}
+    near = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= passages.SIMILARITY * len(sets[a] | sets[b])]
+    assert len(near) > 20
+
+    def classes(links):
+        root = {k: k for k in sets}
+        for a, b in links:
+            old, new = root[a], root[b]
+            root = {k: new if r == old else r for k, r in root.items()}
+        return {frozenset(k for k in sets if root[k] == r) for r in set(root.values())}
+
+    together = passages.paragraphs(docs).withColumn("bands", F.array(F.lit(7).cast("long")))  # one bucket holds everything
+    for tile_rows in (100, 100_000):
+        assert classes(passages.similar(docs, together, tile_rows).collect()) == classes(near)
+
+
 def test_passages_are_found_across_line_breaks_and_in_monotonous_texts(spark):
     verse = prose(50, 60).split()
     by_five = "\n".join(" ".join(verse[k : k + 5]) for k in range(0, 60, 5))
