@@ -1,4 +1,4 @@
-"""Exact deduplication through an extendible-hash index on shared storage.
+"""Exact deduplication by grouping, with an extendible-hash index of the texts on shared storage.
 
 One index entry stands for one distinct text (ASCII case ignored). Texts are grouped by their
 64-bit hash and their bytes, so texts whose hashes collide are told apart and stay as a chain of
