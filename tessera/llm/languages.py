@@ -207,10 +207,10 @@ def learn(docs: DataFrame, pieces: dict[str, int], rows: int = TRAINING_ROWS, ro
     """
     spark = docs.sparkSession
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "lang", "text")
-    sizes = labelled.groupBy("lang").count()
-    known = sorted((r["lang"], r["count"]) for r in sizes.collect())  # one row per language
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.col("count"))
-    words = count_words(labelled.join(sizes, "lang").where(draw < rows))
+    known = sorted((r["lang"], r["count"]) for r in labelled.groupBy("lang").count().collect())  # one row per language
+    sizes = F.create_map(*[F.lit(x) for pair in known for x in pair]) if known else F.create_map(F.lit(""), F.lit(1))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), sizes[F.col("lang")])
+    words = count_words(labelled.where(draw < rows))
     words = materialise(words, run_folder(spark, "language_words"))
     total = sum(n for _, n in known)
     start = smoothed(np.zeros((len(pieces) + OTHER_LETTER + 1, len(known))))
