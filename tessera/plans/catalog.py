@@ -15,26 +15,49 @@ from tessera.functions.text import fold_accents, portuguese_stop_words
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
-# An anchor element with an href attribute, and everything up to its closing tag.
-# The value may stand in quotes or bare.
-ANCHOR = r"""(?is)<a(?=\s)[^>]*?\shref\s*=\s*["']?((?<=["'])[^"']*|(?<!["'])[^\s"'>]+)["']?[^>]*>(.*?)</a\s*>"""
+# An anchor element and everything up to its closing tag. A quoted attribute value may hold ``>`` and the other quote.
+ATTRIBUTE = r"""(?:"[^"]*"|'[^']*'|[^"'>])"""
+ANCHOR = rf"(?is)<a(\s{ATTRIBUTE}*)>(.*?)</a\s*>"
+# The href among an anchor's attributes: other attributes first, then its value in either quotes or bare.
+HREF = r"""(?is)^(?:\s+(?!href\s*=)[^\s=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"']+))?)*\s+href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))"""
+HIDDEN = r"(?s)<!--.*?(?:-->|$)"
+# Named characters that addresses and labels on the portal may hold; the ampersand comes last.
+ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": "\u00A0", "&amp;": "&"}
 PDF_HREF = r"(?i)\.pdf(\?|$)"
 OTHER_AREA = "Outras áreas"
 # Degrees by the word, or start of a word, that names them in a course or file name.
-DEGREE_BY_WORD = {"licenciatura": "Licenciatura", "tecnolog": "Tecnólogo", "tecnico": "Tecnólogo"}
-DEGREE_WORD = r"^(bacharel|licenciatura)"
+DEGREE_BY_WORD = {"licenciatura": "Licenciatura", "tecnolog": "Tecnólogo", "tecnico": "Tecnólogo", "bacharel": "Bacharelado"}
+BACHELOR = "Bacharelado"
 
 
 # ---------------------------------------------------------------- links
 
+def decoded(html: Column) -> Column:
+    """Text of an attribute or element with its character references written out."""
+    codes = F.regexp_extract_all(html, F.lit(r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"), F.lit(0))
+
+    def character(code: Column) -> Column:
+        digits = F.regexp_extract(code, "([0-9a-fA-F]+);", 1)
+        number = F.when(code.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("int")
+        # as UTF-16, since ``char`` knows Latin-1 only
+        pair = F.concat(F.lpad(F.hex(F.shiftright(number - 0x10000, 10) + 0xD800), 4, "0"), F.lpad(F.hex((number - 0x10000).bitwiseAND(F.lit(0x3FF)) + 0xDC00), 4, "0"))
+        return F.decode(F.unhex(F.when(number < 0x10000, F.lpad(F.hex(number), 4, "0")).otherwise(pair)), "UTF-16BE")
+
+    text = F.aggregate(F.array_distinct(codes), html, lambda t, code: F.replace(t, code, character(code)))
+    for name, letter in ENTITIES.items():
+        text = F.replace(text, F.lit(name), F.lit(letter))
+    return text
+
+
 def links(pages: DataFrame) -> DataFrame:
     """(page_url, fetched_at, pos, url, label) for every PDF anchor of every fetch, in document order."""
-    hrefs = F.regexp_extract_all("html", F.lit(ANCHOR), 1)
-    labels = F.regexp_extract_all("html", F.lit(ANCHOR), 2)
-    anchors = pages.select("page_url", "fetched_at", F.arrays_zip(hrefs.alias("href"), labels.alias("inner")).alias("a"))
-    kept = anchors.select("page_url", "fetched_at", F.filter("a", lambda x: x["href"].rlike(PDF_HREF)).alias("a"))
+    shown = F.regexp_replace("html", HIDDEN, "")
+    anchors = F.arrays_zip(F.regexp_extract_all(shown, F.lit(ANCHOR), 1).alias("attributes"), F.regexp_extract_all(shown, F.lit(ANCHOR), 2).alias("inner"))
+    value = lambda a: decoded(F.concat(*[F.regexp_extract(a["attributes"], HREF, k) for k in (1, 2, 3)]))
+    hrefs = F.transform(anchors, lambda a: F.struct(value(a).alias("href"), a["inner"].alias("inner")))
+    kept = pages.select("page_url", "fetched_at", F.filter(hrefs, lambda x: x["href"].rlike(PDF_HREF)).alias("a"))
     exploded = kept.select("page_url", "fetched_at", F.posexplode("a").alias("i", "x"))
-    text = F.regexp_replace(F.regexp_replace(F.col("x.inner"), "<[^>]*>", ""), r"(?U)\s+", " ")
+    text = F.regexp_replace(decoded(F.regexp_replace(F.col("x.inner"), rf"<{ATTRIBUTE}*>", "")), r"(?U)\s+", " ")
     return exploded.select(
         "page_url", "fetched_at", (F.col("i") + 1).cast("int").alias("pos"),
         F.regexp_replace(F.col("x.href"), "^http://", "https://").alias("url"),
@@ -237,30 +260,43 @@ def running_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- course resolution
 
-def title_words(name: Column) -> Column:
-    """The words of a course name that tell courses apart: no remarks in parentheses, stop words or degrees."""
+def title_words(name: Column, without: str = r"^(bacharel|licenciatura)") -> Column:
+    """The words of a course name that tell courses apart: no remarks in parentheses, stop words or ``without``."""
     plain = normalised_name(F.regexp_replace(name, r"\([^)]*\)?", " "))
     common = F.array(*[F.lit(w) for w in portuguese_stop_words()])
-    return F.filter(F.split(plain, " "), lambda w: (w != "") & ~F.array_contains(common, w) & ~w.rlike(DEGREE_WORD))
+    return F.filter(F.split(plain, " "), lambda w: (w != "") & ~F.array_contains(common, w) & ~w.rlike(without))
 
 
-def degree_of(text: Column) -> Column:
-    """The degree a name mentions; a bachelor's course seldom says so."""
-    mentioned = F.regexp_extract(normalised_name(text), "(" + "|".join(DEGREE_BY_WORD) + ")", 1)
+def named_degree(text: Column) -> Column:
+    """The degree that a name mentions, else null."""
+    mentioned = F.regexp_extract(normalised_name(text), r"\b(" + "|".join(DEGREE_BY_WORD) + ")", 1)
     known = F.create_map(*[F.lit(x) for pair in DEGREE_BY_WORD.items() for x in pair])
-    return F.coalesce(F.try_element_at(known, mentioned), F.lit("Bacharelado"))
+    return F.try_element_at(known, mentioned)
+
+
+def registered_courses(files: DataFrame, rule_sets: DataFrame) -> DataFrame:
+    """Each file's registered course; a file that names another degree belongs to a course of its own.
+
+    The registry lists most courses once, but some are examined for two degrees in the same year.
+    """
+    found = registry_matches(files, rule_sets)
+    own = named_degree(F.col("file"))
+    other = F.col("slug").isNotNull() & (own != F.col("grau"))
+    slug = F.concat_ws("-", "slug", F.lower(fold_accents(own)))
+    return found.withColumns({"slug": F.when(other, slug).otherwise(F.col("slug")), "grau": F.when(other, own).otherwise(F.col("grau"))})
 
 
 def resolved_courses(lines: DataFrame, rule_sets: DataFrame) -> DataFrame:
     """Course, degree, slug and area of each booklet: registry, else running header, else file name."""
     booklets = lines.filter(F.col("file").contains("_PV_")).select("file").distinct()
-    named = registry_matches(booklets, rule_sets).join(header_names(lines).select("file", "header_name"), "file", "left")
+    named = registered_courses(booklets, rule_sets).join(header_names(lines).select("file", "header_name"), "file", "left")
     file_title = F.initcap(normalised_name(F.regexp_replace("file", r"^\d{4}_PV_", "")))
     # The sources in order of trust; the first that knows the course gives its name.
     sources = [("registro", F.col("curso")), ("cabecalho", F.col("header_name")), ("arquivo", file_title)]
     found = F.coalesce(*[F.when(name.isNotNull(), F.struct(F.lit(s).alias("source"), name.alias("curso"))) for s, name in sources])
     named = named.select("file", "slug", "grau", found.alias("found")).select("file", "slug", "grau", "found.*")
-    named = named.withColumn("grau", F.coalesce("grau", degree_of(F.concat_ws(" ", "file", "curso"))))
+    # a bachelor's course seldom says so
+    named = named.withColumn("grau", F.coalesce("grau", named_degree(F.col("file")), named_degree(F.col("curso")), F.lit(BACHELOR)))
     teaching = F.when(F.col("grau") == "Licenciatura", F.array(F.lit("licenciatura"))).otherwise(F.array())
     derived = F.array_join(F.concat(title_words(F.col("curso")), teaching), "-")
     resolved = named.withColumn("slug", F.coalesce("slug", derived))

@@ -38,7 +38,9 @@ DEFAULT_RUN_DATE = "2026-03-05"
 def _decoded(lines: DataFrame) -> DataFrame:
     """Attach ``j`` (the typed fields, null on type mismatches) and ``is_object``."""
     raw = lines.withColumn("raw", F.from_json("value", EVENT_SCHEMA, {"allowNonNumericNumbers": "false"}))
-    fields = [json_string(F.col(f"raw.{name}")) if kind == "STRING" else F.col(f"raw.{name}") for name, kind in EVENT_FIELDS.items()]
+    finite = lambda number: F.when(F.abs(number) < float("inf"), number)  # a number too large for a double reads as infinite
+    checked = {"STRING": json_string, "DOUBLE": finite, "INT": lambda number: number}
+    fields = [checked[kind](F.col(f"raw.{name}")) for name, kind in EVENT_FIELDS.items()]
     typed = F.struct(*[field.alias(name) for field, name in zip(fields, EVENT_FIELDS)])
     return raw.withColumn("j", typed).withColumn("is_object", is_json_object(F.col("value"))).drop("raw")
 

@@ -10,13 +10,10 @@ comparing all files of a year.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import fold_accents
-from tessera.plans.catalog import registry_matches, resolved_courses, rules, title_words
+from tessera.plans.catalog import registered_courses, resolved_courses, rules, title_words
 from tessera.plans.layout import markdown_tables, media, table_places, triage
 from tessera.plans.segment import (
     QUESTIONNAIRE,
@@ -37,17 +34,21 @@ MEDIA = "array<struct<pagina:int,tipo:string,conversao:string,conteudo:string>>"
 PAIR_THRESHOLD, PAIR_MARGIN = 0.4, 0.05
 # File-name words that name the document rather than the course.
 DOCUMENT_WORD = r"^(prova|gabarito|padrao|respostas?|caderno\d*|\d+)$"
-# What text recognition makes of the printed circle around an option's letter.
-CIRCLES = "O0Q©®●○"
-OPTION_MARK = rf"^(?:[A-E]|\([A-E]\)|[{CIRCLES}])(?:\s+|$)"
+# Text recognition reads the printed circle around an option's letter as an O, a zero or some symbol.
+CIRCLE = r"[O0\p{So}]"
+OPTION_MARK = rf"^(?:[A-E]|\([A-E]\)|{CIRCLE})(?:\s+|$)"
 # Page numbers and titles in capitals, which end a page's last option.
 PAGE_FOOT = r"^[\p{Lu}\p{N}\s\u00AD]+$"
 # A block's lines as one character each (see line_marks): text before the options, then one group per option.
 LETTERED = "^(.*)(A[^B]*)(B[^C]*)(C[^D]*)(D[^Ef]*)(E[^f]*)?"
 CIRCLED = "^(.*)([Ao][^Bo]*)([Bo][^Co]*)([Co][^Do]*)([Do][^Eo]*)([Eo][^f]*)"
-# How the source of a quoted text is given: where it was read, that it was adapted, pages, or a closing year.
-SOURCE_NOTES = ["disponivel em", "acesso em", "(adaptado)"]
-SOURCE_NUMBERS = r"\bp\. ?\d|, ?(19|20)\d\d\.?$"
+# What tells that a paragraph names the source of a quoted text: a web address, the day it was read,
+# a publisher and year, or the remark that the text was adapted.
+WEB_ADDRESS = r"(?i)\b(?:https?://|www\.)\S"
+READ_ON = r"(?iU)\bem:? \d{1,2}º? (?:de )?\p{L}{3,9}\.? (?:de )?\d{4}\b"
+PUBLISHED = r"(?U): [^:,]+, \d{4}\b"
+ADAPTED = r"(?i)\(adapt\p{L}*\)\W*$"
+
 
 
 # ---------------------------------------------------------------- blocks and their lines
@@ -102,7 +103,7 @@ def line_marks(lines: Column, ocr: Column) -> Column:
     def mark(line):
         text = F.trim(F.coalesce(line["text"], F.lit("")))
         letter = F.regexp_extract(text, r"^\(?([A-E])(?:\)|\s|$)", 1)
-        circle = ocr & text.rlike(rf"^[{CIRCLES}](\s|$)")
+        circle = ocr & text.rlike(rf"^{CIRCLE}(\s|$)")
         return F.when(letter != "", letter).when(circle, "o").when(ocr & text.rlike(PAGE_FOOT), "f").otherwise(".")
 
     return F.array_join(F.transform(lines, mark), "")
@@ -146,9 +147,7 @@ def extract_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def names_source(paragraph: Column) -> Column:
     """Whether a paragraph says where a quoted text comes from."""
-    plain = F.lower(fold_accents(paragraph))
-    noted = [plain.contains(note) for note in SOURCE_NOTES]
-    return reduce(lambda a, b: a | b, noted, plain.rlike(SOURCE_NUMBERS))
+    return paragraph.rlike("|".join(f"(?:{sign})" for sign in (WEB_ADDRESS, READ_ON, PUBLISHED, ADAPTED)))
 
 
 def passage_and_stem(blocks_with_lines: DataFrame, opts: DataFrame) -> DataFrame:
@@ -185,7 +184,7 @@ def short_forms(rule_sets: DataFrame) -> DataFrame:
 
 def with_name_tokens(files: DataFrame, shorts: DataFrame) -> DataFrame:
     """Adds ``toks``: the course words of each file name, written out where shortened, in the singular."""
-    course = title_words(F.regexp_replace("file", r"^\d{4}_[A-Z]{2}_", ""))
+    course = title_words(F.regexp_replace("file", r"^\d{4}_[A-Z]{2}_", ""), without="^bacharel")
     words = files.select("file", F.explode(F.filter(course, lambda w: ~w.rlike(DOCUMENT_WORD))).alias("word")).distinct()
     full = F.regexp_replace(F.coalesce("full", "word"), r"(?<=\w{4})s$", "")
     toks = words.join(shorts, "word", "left").groupBy("file").agg(F.collect_set(full).alias("toks"))
@@ -231,7 +230,7 @@ def pairs(lines: DataFrame, cells: DataFrame, rule_sets: DataFrame, work: str |
         "file", F.regexp_extract("file", r"^(\d{4})_", 1).try_cast("int").alias("ano"),
         F.regexp_extract("file", r"_(PV|GB|PR|MP)_", 1).alias("kind"),
     ).filter(F.col("kind") != "")
-    reg = registry_matches(files, rule_sets).select("file", F.col("slug").alias("reg_slug"))
+    reg = registered_courses(files, rule_sets).select("file", F.col("slug").alias("reg_slug"))
     spark = lines.sparkSession
     work = work or run_folder(spark, "pairing")
     kinds = materialise(with_name_tokens(kinds.join(reg, "file", "left"), short_forms(rule_sets)), f"{work}/files")

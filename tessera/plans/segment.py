@@ -20,7 +20,8 @@ LIGATURES = [("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬀ", "ff"), ("ﬃ", "ffi"), ("ﬄ"
 SPLIT_INSIDE = r"(?<=\p{L})(ti|tí|fi|fí|fl|tt|ff)\s(?=\p{Ll})"
 SPLIT_AT_START = r"(?<!\p{L})(fi|fl|tt|ff)\s(?=\p{Ll})"
 CONTROL = r"[\u0000-\u001F\u007F-\u009F\u00AD]"
-WATERMARK = r"(?<!\S)VALIDINEP\S*"
+HIDDEN_CONTROL = r"[\u0000-\u0008\u000E-\u001B\u007F-\u0084\u0086-\u009F\u00AD]"
+WATERMARK = r"(?U)(?<!\S)VALIDINEP\S*"
 HEADING = r"(?iu)^QUESTÃO\s+(DISCURSIVA\s+)?(\d{1,2})$"
 OCR_HEADING = r"^(?iu:QUESTÃO\s+(DISCURSIVA\s+)?)([0-9OSIl|B]{1,3})$"
 QUESTIONNAIRE = r"(?iu)QUESTIONÁRIO DE PERCEPÇÃO"
@@ -50,7 +51,9 @@ def _rejoin_split_ligatures(text: Column) -> Column:
 
 
 def clean_text(text: Column) -> Column:
-    t = F.regexp_replace(text, CONTROL, "")  # first, since control characters can hide a watermark
+    # White-space controls end a token, but others can hide inside a watermark.
+    t = F.regexp_replace(text, HIDDEN_CONTROL, "")
+    t = F.regexp_replace(F.regexp_replace(t, WATERMARK, ""), CONTROL, "")
     t = F.regexp_replace(t, WATERMARK, "")
     for lig, letters in LIGATURES:
         t = F.replace(t, F.lit(lig), F.lit(letters))
@@ -86,8 +89,10 @@ def segments(clean: DataFrame) -> DataFrame:
         F.regexp_extract("t", HEADING, 2).try_cast("int").alias("numero"),
     )
     hw = Window.partitionBy("file").orderBy("idx")
-    heads = heads.withColumn("next_t", F.lead("t").over(hw)).withColumn("next_idx", F.lead("idx").over(hw))
-    heads = heads.filter(~((F.col("next_t") == F.col("t")) & (F.col("next_idx") - F.col("idx") <= 3)))
+    following = F.lead(F.struct("tipo", "numero", "idx")).over(hw)
+    heads = heads.withColumn("next", following)
+    repeated = (F.col("next.tipo") == F.col("tipo")) & (F.col("next.numero") == F.col("numero")) & (F.col("next.idx") - F.col("idx") <= 3)
+    heads = heads.filter(~F.coalesce(repeated, F.lit(False))).drop("next")
     first_head = heads.groupBy("file").agg(F.min("idx").alias("first_idx"))
     quest = rows.join(first_head, "file").filter(
         (F.col("idx") >= F.col("first_idx")) & F.col("text").rlike(QUESTIONNAIRE)

@@ -105,3 +105,36 @@ def test_registry(spark, sf01):
         hit = next((r for r in rules if re.search(r[1], n)), None)
         want.add((f, n) + ((hit[0], hit[2], hit[3], hit[4]) if hit else (None, None, None, None)))
     assert {tuple(r) for r in C.match_registry(spark, sf01).collect()} == want
+
+
+def test_links_in_awkward_html(spark):
+    # Made-up page: quotes and angle brackets inside attributes, a comment, and character references.
+    html = """<!-- <a href="/x/hidden.pdf">no</a> --><a title="a > b" class=c href="http://p.test/o'k.pdf?a=1&amp;b=2">A &amp; <b title='>'>B</b></a>
+      <a data-href="/no.pdf">no</a><a href='/q&#39;1.PDF'>caf&#xE9; &#128216;</a><A HREF=/bare.pdf>bare</A><abbr href="/n.pdf">no</abbr><a href="/x.pdf.html">no</a>"""
+    pages = spark.createDataFrame([("u", None, html)], "page_url string, fetched_at timestamp, html string")
+    got = [(r.pos, r.url, r.label) for r in C.links(pages).orderBy("pos").collect()]
+    assert got == [(1, "https://p.test/o'k.pdf?a=1&b=2", "A & B"), (2, "/q'1.PDF", "café \N{BLUE BOOK}"), (3, "/bare.pdf", "bare")]
+
+
+def test_two_degrees_of_a_registered_course_stay_apart(spark):
+    # Made-up registry and files.
+    rules = [("course_registry", 1, "quim", "quimica", "Química", "Bacharelado"), ("area_rules", 1, "quimica", None, "Exatas", None)]
+    rule_sets = spark.createDataFrame(rules, "rule_set string, priority int, pattern string, slug string, label string, degree string")
+    names = ["2020_PV_quimica.pdf", "2020_PV_licenciatura_quimica.pdf", "2020_PV_bacharelado_quimica.pdf", "2020_PV_dança_licenciatura.pdf", "2020_PV_dança.pdf"]
+    lines = spark.createDataFrame([(n, 1, 1, "Texto") for n in names], "file string, line_no int, page int, text string")
+    got = {r.file: (r.slug, r.grau, r.area, r.source) for r in C.resolved_courses(lines, rule_sets).collect()}
+    assert got == {
+        names[0]: ("quimica", "Bacharelado", "Exatas", "registro"),
+        names[1]: ("quimica-licenciatura", "Licenciatura", "Exatas", "registro"),
+        names[2]: ("quimica", "Bacharelado", "Exatas", "registro"),
+        names[3]: ("danca-licenciatura", "Licenciatura", "Outras áreas", "arquivo"),
+        names[4]: ("danca", "Bacharelado", "Outras áreas", "arquivo"),
+    }
+
+
+def test_selection_leaves_out_stored_files(spark, sf01):
+    entries = C.build_manifest(spark, sf01).collect()
+    stored = {r.file for r in spark.read.parquet(f"{sf01}/exam_lines.parquet").select("file").distinct().collect()}
+    want = {e.url for e in entries if e.variante == "normal" and e.arquivo not in stored}
+    assert {r.url for r in C.select_assets(spark, sf01).collect()} == want
+    assert {r.url for r in C.catalog_assets(spark, sf01).collect()} == {e.url for e in entries}

@@ -138,3 +138,11 @@ def test_episodes_join_touching_windows(spark):
     events = spark.createDataFrame([("7", t) for t in times] + [("8", start)], "product_key string, event_time timestamp")
     got = sorted((r.started_at.minute, r.ended_at.minute, r.alerts, r.peak_count, r.peak_start.minute, r.events) for r in E.alert_episodes(events).collect())
     assert got == [(16, 25, 5, 11, 16, 11), (56, 6, 6, 22, 57, 22)]
+
+
+def test_huge_prices_and_text_that_completes_an_object(spark):
+    # Made-up lines.
+    values = ['{"event_id":"a","price":1e400}', '{"event_id":"b"},"end":0}', '{"event_id":"c"}],[', '{"event_id":"d","price":2}']
+    lines = spark.createDataFrame([("f", k, None, v) for k, v in enumerate(values)], "file string, line_no int, arrived_at timestamp, value string")
+    assert {r.event_id: r.price for r in E.parse_lines(lines).collect()} == {"a": None, "d": 2.0}
+    assert {r.line_no for r in E.quarantine_lines(lines).collect()} == {1, 2}

@@ -107,3 +107,26 @@ def test_the_booklet_with_more_valid_questions_is_kept(spark):
             ((n, n < valid) for n in range(4))]
     records = spark.createDataFrame(rows, "ano int, id string, origem struct<pdf:string>, motivo string")
     assert {r.booklet: (r.valid, r.kept) for r in X.best_booklets(records).collect()} == {"a.pdf": (2, False), "b.pdf": (3, True)}
+
+
+def test_each_degree_gets_its_own_answer_key(spark):
+    # Made-up files: two degrees of a registered course and two of one that the registry lacks.
+    rule = [("course_registry", 1, "quim", "quimica", "Química", "Bacharelado")]
+    rules = spark.createDataFrame(rule, "rule_set string, priority int, pattern string, slug string, label string, degree string")
+    names = ["quimica", "licenciatura_quimica", "dança", "dança_licenciatura"]
+    lines = spark.createDataFrame([(f"2020_{kind}_{n}.pdf", 1, 1, "Texto") for n in names for kind in ("PV", "GB")],
+                                  "file string, line_no int, page int, text string")
+    cells = spark.createDataFrame([], "file string")
+    found = X.pairs(lines, cells, rules).collect()
+    assert {r.booklet: r.key_file for r in found} == {f"2020_PV_{n}.pdf": f"2020_GB_{n}.pdf" for n in names}
+    assert len({r.slug for r in found}) == 4
+
+
+def test_source_notes(spark):
+    notes = {
+        "Disponível em: https://jornal.test/a. Acesso em: 4 ago. 2014.": True, "Acesso em: 12 de março de 2020": True,
+        "SILVA, J. Solos. Recife: Editora Azul, 2010.": True, "Folha da Manhã (adaptado).": True,
+        "Em 2014, a cidade cresceu.": False, "A partir do texto, avalie as afirmações.": False,
+    }
+    rows = spark.createDataFrame([(t,) for t in notes], "t string").select("t", X.names_source(F.col("t")).alias("is")).collect()
+    assert {r.t: getattr(r, "is") for r in rows} == notes

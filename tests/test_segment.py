@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import catalog, segment as S
 
@@ -189,3 +190,15 @@ def test_matrix_items_and_version(spark, sf01):
     got = {tuple(r)[:6] + (tuple(r[6]),) for r in S.matrix_items(spark, sf01).collect()}
     assert got == want
     assert S.choose_matrix_version(spark, sf01).filter("kept").count() >= 1
+
+
+def test_repeated_headings_are_compared_by_number(spark):
+    texts = ["QUESTÃO 8", "QUESTÃO 08".title(), "texto", "QUESTÃO DISCURSIVA 8", "fim"]  # made-up booklet
+    rows = spark.createDataFrame([("1_PV_x", k, 1, t, False) for k, t in enumerate(texts, 1)], "file string, line_no int, page int, text string, is_ocr boolean")
+    assert [(r.tipo, r.first_line, r.last_line) for r in S.segments(rows).orderBy("block_no").collect()] == [("objetiva", 2, 3), ("discursiva", 4, 5)]
+
+
+def test_watermarks_after_white_space_controls(spark):
+    texts = {"foo\tVALIDINEP123": "foo", "VALI\x03DINEP9 bar": " bar", "foo VALIDINEP­1": "foo ", "xVALIDINEP": "xVALIDINEP"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", S.clean_text(F.col("t")).alias("c")).collect()
+    assert {r.t: r.c for r in rows} == texts
