@@ -291,19 +291,21 @@ def question_tables(blocks: DataFrame, tables: DataFrame, places: DataFrame) ->
 # ---------------------------------------------------------------- assembly and validation
 
 def assemble(spark: SparkSession, lines: DataFrame, boxes: DataFrame, cells: DataFrame, rule_sets: DataFrame,
-             work: str | None = None) -> DataFrame:
+             work: str | None = None, paired: DataFrame | None = None) -> DataFrame:
     """One nested question record per block, with its key token and illegibility flag for validation.
 
     Each stage is written once to ``work`` (shared storage) and read back,
     so the joins below start from compact tables rather than re-deriving
-    lines, keys and pairings from the raw inputs.
+    lines, keys and pairings from the raw inputs. ``paired`` is the result of
+    ``pairs`` if it is known already.
     """
     work = work or run_folder(spark, "extraction_stages")
     clean = materialise(cleaned(lines), f"{work}/clean")
     bl = materialise(block_lines(clean, all_blocks(clean)), f"{work}/blocks")
     opts = materialise(options(bl), f"{work}/options")
     text = materialise(passage_and_stem(bl, opts), f"{work}/text")
-    paired = materialise(pairs(lines, cells, rule_sets, f"{work}/pairing"), f"{work}/pairs")
+    if paired is None:
+        paired = materialise(pairs(lines, cells, rule_sets, f"{work}/pairing"), f"{work}/pairs")
     keys = materialise(answer_entries(lines), f"{work}/keys")
     models = materialise(model_answer_parts(lines), f"{work}/models")
     items = materialise(matrix_rows(cells), f"{work}/matrix")
@@ -390,9 +392,9 @@ def with_reasons(records: DataFrame) -> DataFrame:
     return r.withColumn("motivo", F.when(first > 1, F.coalesce("motivo", F.lit("id_duplicado"))).otherwise(F.col("motivo")))
 
 
-def coverage(records: DataFrame, lines: DataFrame) -> DataFrame:
+def coverage(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Per booklet: valid objective items over key entries that are a letter or ANULADA (1.0 without any)."""
-    keys = answer_entries(lines).filter(F.col("gabarito").isNotNull() | F.col("anulada")).groupBy("file").agg(
+    keys = keys.filter(F.col("gabarito").isNotNull() | F.col("anulada")).groupBy("file").agg(
         F.count("*").alias("key_items"))
     valid = records.filter(F.col("motivo").isNull() & (F.col("tipo_questao") == "objetiva")).groupBy("origem.pdf").agg(
         F.count("*").alias("valid_objective")).withColumnRenamed("pdf", "booklet")
@@ -413,41 +415,44 @@ def gated(records: DataFrame, cov: DataFrame, minimum: float = MIN_OCR_COVERAGE)
     return j.withColumn("motivo", F.coalesce("motivo", "gate")).drop("booklet", "gate")
 
 
-def _pipeline(spark: SparkSession, tables_dir: str):
-    lines = read_table(spark, tables_dir, "exam_lines")
-    boxes = read_table(spark, tables_dir, "page_boxes")
-    cells = read_table(spark, tables_dir, "table_cells")
-    rules = read_table(spark, tables_dir, "rule_sets")
-    return lines, boxes, cells, rules
+def checked_records(spark: SparkSession, lines: DataFrame, boxes: DataFrame, cells: DataFrame, rule_sets: DataFrame,
+                    work: str, paired: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Assembled records with the first failing check of each, and every booklet's coverage; both written once under ``work``."""
+    records = materialise(with_reasons(assemble(spark, lines, boxes, cells, rule_sets, work, paired)), f"{work}/assembled")
+    cov = materialise(coverage(records, spark.read.parquet(f"{work}/keys")), f"{work}/coverage")
+    return materialise(gated(records, cov), f"{work}/gated"), cov
+
+
+def exam_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+    """Text lines, page boxes, table cells and rules of the exam files."""
+    return tuple(read_table(spark, tables_dir, name) for name in ("exam_lines", "page_boxes", "table_cells", "rule_sets"))
 
 
 def assemble_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, boxes, cells, rules = _pipeline(spark, tables_dir)
-    return assemble(spark, lines, boxes, cells, rules).drop("block_no", "key_token", "illegible")
+    return assemble(spark, *exam_tables(spark, tables_dir)).drop("block_no", "key_token", "illegible")
 
 
 def validate_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, boxes, cells, rules = _pipeline(spark, tables_dir)
-    r = with_reasons(assemble(spark, lines, boxes, cells, rules))
+    r = with_reasons(assemble(spark, *exam_tables(spark, tables_dir)))
     return r.select("id", F.col("origem.pdf").alias("pdf"), "numero", "tipo_questao", F.col("motivo").isNull().alias("valid"), "motivo")
 
 
 def coverage_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, boxes, cells, rules = _pipeline(spark, tables_dir)
-    r = with_reasons(assemble(spark, lines, boxes, cells, rules))
-    g = gated(r, coverage(r, lines))
+    g, _ = checked_records(spark, *exam_tables(spark, tables_dir), run_folder(spark, "coverage_gate"))
     return g.select("id", F.col("origem.pdf").alias("pdf"), "extracao", F.col("motivo").isNull().alias("valid"), "motivo")
 
 
-def report(records: DataFrame, cov: DataFrame, lines: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per booklet: OCR pages, coverage, valid and rejected counts, key items, model answers, key-matrix agreement."""
+def report(records: DataFrame, cov: DataFrame, lines: DataFrame, work: str) -> DataFrame:
+    """Per booklet: OCR pages, coverage, valid and rejected counts, key items, model answers, key-matrix agreement.
+
+    ``work`` holds the keys and matrix items that the records were assembled from.
+    """
     ocr_pages = lines.filter("is_ocr").groupBy(F.col("file").alias("booklet")).agg(F.countDistinct("page").alias("ocr_pages"))
     counts = records.groupBy(F.col("origem.pdf").alias("booklet")).agg(
         F.count_if(F.col("motivo").isNull()).alias("valid"), F.count_if(F.col("motivo").isNotNull()).alias("rejected"),
         F.count_if(F.col("padrao_resposta").isNotNull()).alias("model_answers"),
     )
-    items = matrix_rows(cells)
-    keys = answer_entries(lines)
+    items, keys = (lines.sparkSession.read.parquet(f"{work}/{name}") for name in ("matrix", "keys"))
     agree = matrix_versions(items, keys).select(
         F.replace(F.col("file"), F.lit("_MP_"), F.lit("_GB_")).alias("key_file"),
         F.col("agreements").alias("key_matrix_agreements"), (F.col("items") - F.col("agreements")).alias("key_matrix_disagreements"))
@@ -460,10 +465,8 @@ def report(records: DataFrame, cov: DataFrame, lines: DataFrame, cells: DataFram
 
 
 def extraction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, boxes, cells, rules = _pipeline(spark, tables_dir)
-    r = with_reasons(assemble(spark, lines, boxes, cells, rules))
-    cov = coverage(r, lines)
-    return report(gated(r, cov), cov, lines, cells)
+    tables, work = exam_tables(spark, tables_dir), run_folder(spark, "extraction_report")
+    return report(*checked_records(spark, *tables, work), tables[0], work)
 
 
 def best_booklets(records: DataFrame) -> DataFrame:
@@ -478,9 +481,23 @@ def best_booklets(records: DataFrame) -> DataFrame:
 
 
 def best_booklet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, boxes, cells, rules = _pipeline(spark, tables_dir)
-    r = with_reasons(assemble(spark, lines, boxes, cells, rules))
-    return best_booklets(gated(r, coverage(r, lines)))
+    return best_booklets(checked_records(spark, *exam_tables(spark, tables_dir), run_folder(spark, "best_booklet"))[0])
+
+
+def without_rivals(records: DataFrame) -> DataFrame:
+    """``records`` with the questions of every booklet that a better one of the same exam replaces marked as rejected."""
+    kept = best_booklets(records).filter("kept").select(F.col("booklet").alias("kept_pdf"))
+    joined = records.join(kept, records["origem.pdf"] == kept["kept_pdf"], "left")
+    reason = F.when(F.col("kept_pdf").isNull(), F.coalesce("motivo", F.lit("caderno_ignorado"))).otherwise(F.col("motivo"))
+    return joined.withColumn("motivo", reason).drop("kept_pdf")
+
+
+def rejected_questions(records: DataFrame) -> DataFrame:
+    return records.filter(F.col("motivo").isNotNull()).select("id", "motivo", "origem", F.col("origem.pagina_inicio").alias("pagina"))
+
+
+def valid_questions(records: DataFrame) -> DataFrame:
+    return records.filter(F.col("motivo").isNull()).drop("motivo", "block_no", "key_token", "illegible")
 
 
 def extract_questions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -489,19 +506,9 @@ def extract_questions(spark: SparkSession, tables_dir: str, out: str | None = No
     Booklets passed over for a better one are reported too; their questions are rejects.
     """
     folder = out or run_folder(spark, "extraction")
-    lines, boxes, cells, rules = _pipeline(spark, tables_dir)
-    r = with_reasons(assemble(spark, lines, boxes, cells, rules))
-    r.write.mode("errorifexists").parquet(f"{folder}/assembled")
-    r = spark.read.parquet(f"{folder}/assembled")
-    cov = coverage(r, lines)
-    g = gated(r, cov)
-    kept = best_booklets(g).filter("kept").select(F.col("booklet").alias("pdf"))
-    passed_over = F.when(F.col("pdf").isNull(), F.coalesce("motivo", F.lit("caderno_ignorado"))).otherwise(F.col("motivo"))
-    g = g.join(kept, g["origem.pdf"] == kept["pdf"], "left").withColumn("motivo", passed_over).drop("pdf")
-    report(g, cov, lines, cells).write.mode("errorifexists").parquet(f"{folder}/report")
-    g.filter(F.col("motivo").isNotNull()).select("id", "motivo", "origem", F.col("origem.pagina_inicio").alias("pagina")).write.mode(
-        "errorifexists").parquet(f"{folder}/rejected")
-    valid = g.filter(F.col("motivo").isNull()).drop("motivo", "block_no", "key_token", "illegible")
-    valid.write.mode("errorifexists").parquet(f"{folder}/questions")
-    return spark.read.parquet(f"{folder}/questions")
-
+    tables = exam_tables(spark, tables_dir)
+    gated_records, cov = checked_records(spark, *tables, f"{folder}/stages")
+    records = materialise(without_rivals(gated_records), f"{folder}/checked")
+    report(records, cov, tables[0], f"{folder}/stages").write.mode("errorifexists").parquet(f"{folder}/report")
+    rejected_questions(records).write.mode("errorifexists").parquet(f"{folder}/rejected")
+    return materialise(valid_questions(records), f"{folder}/questions")
