@@ -24,6 +24,8 @@ LEARNT_ROLE = "assistant"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROW_TOKENS = 1 << 16
+#: The tokenizer's pattern can't match much longer runs of white space, so they are encoded in parts.
+BLANK_RUN = re.compile(r"(\s{10000})")
 
 
 def escape(text: str) -> str:
@@ -42,12 +44,15 @@ class Codec:
         self.start, self.end = max(table.values()) + 1, max(table.values()) + 2
         self.text = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
+    def encode(self, text: str) -> list[int]:
+        return [k for part in BLANK_RUN.split(text) if part for k in self.text.encode_ordinary(part)]
+
     def turn(self, role: str | None, text: str | None) -> tuple[list[int], int, int]:
         """Ids of one turn, and where its text begins and ends in them."""
         # the first line holds the role, so a line break in a role is escaped as well
         role = escape((role or "").replace("\\", "\\\\").replace("\n", "\\n"))
-        head = [self.start, *self.text.encode_ordinary(role), *self.text.encode_ordinary("\n")]
-        body = self.text.encode_ordinary(escape(text or ""))
+        head = [self.start, *self.encode(role), *self.text.encode_ordinary("\n")]
+        body = self.encode(escape(text or ""))
         return [*head, *body, self.end, *self.text.encode_ordinary("\n")], len(head), len(head) + len(body)
 
     def read(self, ids: np.ndarray) -> tuple[str, str]:

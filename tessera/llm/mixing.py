@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.numbering import number_rows
+from tessera.llm.rows import free_name
 from tessera.llm.text import word_count
 from tessera.session import materialise, run_folder
 from tessera.sources.tables import read_table
@@ -58,11 +59,12 @@ def plan_mix(
     weights: tuple[float, ...] = WEIGHTS,
     max_repeat: float = MAX_REPEAT,
     seed: int = 17,
+    name: str = "mix",
 ) -> DataFrame:
     """Every document with a struct ``mix``: size, source_size, target and copies.
 
-    Needs doc_id, text and source; other columns pass through, but a column called ``mix`` is
-    replaced. Null texts have size 0 and null sources form one source. A source without any word
+    Needs doc_id, text and source; other columns pass through, but a column called ``mix``, or
+    what ``name`` says, is replaced. Null texts have size 0 and null sources form one source. A source without any word
     has nothing to weigh: its documents are taken once. Repeated rows are decided alike.
     """
     size = word_count(F.col("text"))
@@ -81,14 +83,16 @@ def plan_mix(
         copies.alias("copies"),
     )
     joined = docs.join(targets, docs["source"].eqNullSafe(targets["__source"]), "left")
-    return joined.withColumn("mix", mix).drop("__source", "__source_size", "__target")
+    return joined.withColumn(name, mix).drop("__source", "__source_size", "__target")
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each document's row as often as it is taken, with the columns of ``docs``."""
-    planned = plan_mix(docs, **settings)
-    repeated = planned.where("mix.copies > 0").withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"])
+    name = free_name(docs.columns, "mix")
+    planned = plan_mix(docs, name=name, **settings)
+    copies = F.sequence(F.lit(1), F.col(f"{name}.copies").cast("int"))
+    repeated = planned.where(F.col(f"{name}.copies") > 0).withColumn(name, F.explode(copies))
+    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

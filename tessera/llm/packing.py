@@ -21,6 +21,8 @@ from tessera.sources.tables import read_table
 CAPACITY = 2048
 PER_SOURCE = 4
 GROUP_ROWS = 8192
+#: Sequences filled less than this are packed again without regard to sources.
+FULL = 0.95
 
 
 def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity: int, per_source: int) -> tuple[list[int], list[int]]:
@@ -56,6 +58,23 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     return bins, offsets
 
 
+def pack_group(sizes: list[int], sources: list[int], clusters: list[int], capacity: int, per_source: int) -> tuple[list[int], list[int]]:
+    """Best fit that keeps sources apart as long as sequences fill.
+
+    Where few sources are left, their allowance would leave sequences mostly empty. Items of such
+    sequences are packed once more, with only copies kept apart.
+    """
+    bins, offsets = best_fit(sizes, sources, clusters, capacity, per_source)
+    load = [0] * (max(bins, default=-1) + 1)
+    for b, size in zip(bins, sizes):
+        load[b] += size
+    loose = [k for k, b in enumerate(bins) if load[b] < FULL * capacity]
+    again = best_fit([sizes[k] for k in loose], [0] * len(loose), [clusters[k] for k in loose], capacity, per_source)
+    for k, b, offset in zip(loose, *again):
+        bins[k], offsets[k] = len(load) + b, offset
+    return bins, offsets
+
+
 def masks(keys: pd.Series) -> list[int]:
     """One bit for each key that occurs more than once; unique and missing keys restrict nothing."""
     counts = keys.value_counts()
@@ -69,7 +88,8 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
     Needs doc_id, text and source. A document longer than ``capacity`` is cut into pieces that fill
     bins of their own, and a rest; ``start`` is a piece's first word. Texts equal but for ASCII case
     are copies and never share a bin, nor do more than ``per_source`` pieces of one source (null is
-    one). Documents without words get a place of length 0. Repeated rows are packed one by one.
+    one) while there are enough others to fill it. Documents without words go into no sequence:
+    their bin and offset are null. Repeated rows are packed one by one.
     """
     spark = docs.sparkSession
     size = word_count(F.col("text"))
@@ -89,10 +109,11 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
 
     def run(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
-        bins, offsets = best_fit(part["length"].tolist(), masks(part["source"]), masks(part["cluster"]), capacity, per_source)
-        part["bin"] = part["part"] * (1 << 24) + pd.Series(bins, index=part.index, dtype="int64")
-        part["offset"] = pd.Series(offsets, index=part.index, dtype="int64")
-        return part[["doc_id", "piece", "start", "length", "bin", "offset"]].astype({"doc_id": "Int64"})
+        filled = part[part["length"] > 0]
+        bins, offsets = pack_group(filled["length"].tolist(), masks(filled["source"]), masks(filled["cluster"]), capacity, per_source)
+        part["bin"] = filled["part"] * (1 << 24) + pd.Series(bins, index=filled.index, dtype="int64")
+        part["offset"] = pd.Series(offsets, index=filled.index, dtype="int64")
+        return part[["doc_id", "piece", "start", "length", "bin", "offset"]].astype({"doc_id": "Int64", "bin": "Int64", "offset": "Int64"})
 
     return dealt.groupBy("part").applyInPandas(run, "doc_id long, piece int, start long, length long, bin long, offset long")
 

@@ -99,8 +99,11 @@ def per_paragraph(reduce: np.ufunc, shingle_values: np.ndarray, starts: np.ndarr
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, start and words of every paragraph, its id (equal for equal shingles) and its band keys."""
-    names = ["doc_id", "start", "words", "paragraph", "bands"]
+    """doc_id, start and words of every paragraph, its id (equal for equal shingles) and its band keys.
+
+    ``unnamed`` is a hash that tells documents without an id apart, and null for all others.
+    """
+    names = ["doc_id", "unnamed", "start", "words", "paragraph", "bands"]
 
     def describe(found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[np.ndarray]:
         starts, ends, shingles = found
@@ -111,20 +114,20 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            ids, parts = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
+            rows, parts = [], []
+            for row, text in enumerate(batch.column("text").cast(pa.binary())):
                 if found := cut(text.as_py(), hashes):
                     parts.append(describe(found))
-                    ids += [doc_id] * len(parts[-1][0])
+                    rows += [row] * len(parts[-1][0])
             if parts:
                 start, words, own, bands = (np.concatenate(c) for c in zip(*parts))
-                keys = pa.ListArray.from_arrays(np.arange(0, BANDS * len(ids) + 1, BANDS, dtype=np.int32), pa.array(bands.ravel().view(np.int64)))
+                keys = pa.ListArray.from_arrays(np.arange(0, BANDS * len(rows) + 1, BANDS, dtype=np.int32), pa.array(bands.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(start, pa.int32()), pa.array(words, pa.int32()), pa.array(own.view(np.int64)), keys], names=names
+                    [batch.column("doc_id").take(pa.array(rows)), batch.column("unnamed").take(pa.array(rows)), pa.array(start, pa.int32()), pa.array(words, pa.int32()), pa.array(own.view(np.int64)), keys], names=names
                 )
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "doc_id long, start int, words int, paragraph long, bands array<long>")
+    rows = docs.select(F.col("doc_id").cast("long"), F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed"), "text")
+    return rows.mapInArrow(run, "doc_id long, unnamed long, start int, words int, paragraph long, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -219,10 +222,12 @@ def similar(docs: DataFrame, found: DataFrame, tile_rows: int = TILE_ROWS) -> Da
     dealt out as tiles: every two of them still meet, in tasks of bounded size.
     """
     spark = docs.sparkSession
-    banded = found.select("paragraph", F.explode("bands").alias("band"))
+    # one row a paragraph, however many documents hold it: a common one would otherwise make its bands hot keys
+    once = found.groupBy("paragraph").agg(F.first("bands").alias("bands"))
+    banded = materialise(once, run_folder(spark, "distinct_paragraphs")).select("paragraph", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high")).where("low < high")
     shared = materialise(shared.select("band"), run_folder(spark, "paragraph_bands"))
-    members = materialise(banded.join(shared, "band").distinct(), run_folder(spark, "paragraph_buckets"))
+    members = materialise(banded.join(shared, "band"), run_folder(spark, "paragraph_buckets"))
     asked = members.select("paragraph").distinct()
     sets = shingle_sets(docs).join(asked, "paragraph", "left_semi").groupBy("paragraph").agg(F.first("shingles").alias("shingles"))
     sets = materialise(sets.select("paragraph", F.array_distinct("shingles").alias("shingles")), run_folder(spark, "paragraph_sets"))
@@ -243,32 +248,33 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_PASSAGE) -> Data
     Returns doc_id, start and end (word numbers), first_doc_id (the smallest id with a part of the
     passage) and removed: whether the passage goes, because an earlier copy stays. A passage of which
     only some paragraphs have an earlier copy is given in parts, which can be shorter than
-    ``least_words``: the first copy of every paragraph stays. Documents without repeated passages don't appear. Needs doc_id and text. Repeated rows of one document count once;
-    documents without an id count as one document.
+    ``least_words``: the first copy of every paragraph stays. Documents without repeated passages
+    don't appear. Needs doc_id and text. Repeated rows of one document count once; so do equal texts
+    without an id, while different ones are documents of their own.
     """
     spark = docs.sparkSession
     found = materialise(paragraphs(docs), run_folder(spark, "paragraphs"))
     roots = components(similar(docs, found)).select(F.col("node").alias("paragraph"), "root")
-    placed = found.select("doc_id", "start", "words", "paragraph").join(roots, "paragraph", "left")
-    placed = placed.select("doc_id", "start", "words", F.coalesce("root", "paragraph").alias("cluster"))
-    place = F.struct("doc_id", "start")
+    placed = found.select("doc_id", "unnamed", "start", "words", "paragraph").join(roots, "paragraph", "left")
+    placed = placed.select("doc_id", "unnamed", "start", "words", F.coalesce("root", "paragraph").alias("cluster"))
+    place = F.struct("doc_id", "unnamed", "start")
     repeats = placed.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     repeats = materialise(repeats.select("cluster", "first"), run_folder(spark, "paragraph_clusters"))
     copies = placed.join(repeats, "cluster").withColumn("end", F.col("start") + F.col("words"))
-    copies = copies.withColumn("removed", ~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
+    copies = copies.withColumn("removed", ~F.struct("doc_id", "unnamed", "start").eqNullSafe(F.col("first")))
     # a passage goes on as long as the next repeated paragraph starts where the last one ended; what stays and what goes are parts of it
-    order = Window.partitionBy("doc_id").orderBy("start", "end", "removed")
+    order = Window.partitionBy("doc_id", "unnamed").orderBy("start", "end", "removed")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     opens = F.coalesce(F.col("start") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     turns = opens | (F.col("removed") != F.lag("removed").over(order))
     runs = copies.withColumns({"opens": opens.cast("int"), "turns": turns.cast("int")})
     runs = runs.withColumns({"run": F.sum("opens").over(so_far), "part": F.sum("turns").over(so_far)})
-    parts = runs.groupBy("doc_id", "run", "part").agg(
+    parts = runs.groupBy("doc_id", "unnamed", "run", "part").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("first.doc_id").alias("first_doc_id"), F.first("removed").alias("removed")
     )
-    run = Window.partitionBy("doc_id", "run")
+    run = Window.partitionBy("doc_id", "unnamed", "run")
     whole = parts.withColumn("length", F.max("end").over(run) - F.min("start").over(run))
-    return whole.where(F.col("length") >= least_words).drop("run", "part", "length")
+    return whole.where(F.col("length") >= least_words).drop("unnamed", "run", "part", "length")
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

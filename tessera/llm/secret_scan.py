@@ -41,6 +41,7 @@ RULES = BASE_RULES + (
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 MAX_ALTERNATIVES = 32
+BLOCK = 64
 
 Query = list[frozenset[str]]
 
@@ -102,25 +103,39 @@ def candidates(postings: DataFrame, queries: dict[str, Query]) -> DataFrame:
     return materialise(met, run_folder(postings.sparkSession, "secret_candidates"))
 
 
+def total(lengths: Column) -> Column:
+    return F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
+
+
 def matches(text: Column, rule: SecretRule, order: int) -> Column:
-    """Spans of a rule's leftmost non-overlapping matches, as structs (start, order, end, name) in code points."""
+    """Spans of a rule's leftmost non-overlapping matches, as structs (start, order, end, name) in code points.
+
+    A match starts where the parts before it end. These lengths are added up by block, since adding
+    them up anew for every match would take too long in a text with many thousands of them.
+    """
     # Marks around each match make every second part of the split a match; no rule matches the mark itself.
     mark, stand_in = "\x01", "\x02"
     marked = F.regexp_replace(F.replace(text, F.lit(mark), F.lit(stand_in)), F.lit(rule.pattern), F.lit(f"{mark}$0{mark}"))
-    kind = "array<struct<start:int,order:int,end:int,name:string>>"
+
+    def counts(part: Column, k: Column) -> Column:
+        counted = part if not rule.group else F.regexp_extract(part, rule.pattern, rule.group)
+        return F.when((k % 2 == 1) & (F.length(counted) >= rule.least), True).otherwise(False)
 
     def spans(parts: Column) -> Column:
-        def step(state: Column, part: Column) -> Column:
-            end = state["at"] + F.length(part)
-            counted = part if not rule.group else F.regexp_extract(part, rule.pattern, rule.group)
-            span = F.struct(state["at"].alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.name).alias("name"))
-            found = F.when(state["match"] & (F.length(counted) >= rule.least), F.concat(state["found"], F.array(span))).otherwise(state["found"])
-            return F.struct(end.alias("at"), (~state["match"]).alias("match"), found.alias("found"))
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda b: F.slice(parts, b * BLOCK + 1, F.lit(BLOCK)))
+        return bind(F.transform(blocks, lambda block: total(F.transform(block, lambda part: part["length"]))), lambda sums: F.flatten(F.transform(blocks, lambda block, b: placed(block, total(F.slice(sums, F.lit(1), b))))))
+
+    def placed(block: Column, before: Column) -> Column:
+        def span(part: Column, k: Column) -> Column:
+            start = before + total(F.transform(F.slice(block, F.lit(1), k), lambda p: p["length"]))
+            return F.when(part["counts"], F.struct(start.alias("start"), F.lit(order).alias("order"), (start + part["length"]).alias("end"), F.lit(rule.name).alias("name")))
 
-        start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), F.array().cast(kind).alias("found"))
-        return F.aggregate(parts, start, step, lambda state: state["found"])
+        return F.array_compact(F.transform(block, span))
 
-    return bind(F.split(marked, mark, -1), spans)
+    measured = F.transform(F.split(marked, mark, -1), lambda part, k: F.struct(F.length(part).alias("length"), counts(part, k).alias("counts")))
+    found = bind(measured, lambda parts: F.when(F.exists(parts, lambda part: part["counts"]), spans(parts)))
+    return F.coalesce(found, F.array().cast("array<struct<start:int,order:int,end:int,name:string>>"))
 
 
 def scan(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:

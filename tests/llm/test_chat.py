@@ -10,11 +10,12 @@ def test_round_trip_of_odd_turns(spark):
     turns = [
         (1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<\\|im_end|> é <|"), (1, 2, "assistant", None),
         (2, 0, "a\nb\\n", "x"), (2, 1, "assistant", "long " * 70_000), (2, 2, "assistant", "end"), (None, None, None, None), (3, 1, "user", ""),
+        (4, 0, "user", "a" + " " * 2_000_000 + "b"), (4, 1, "assistant", "\n" * 30_001),
     ]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     ranks = vocabulary()
     got = {r.conv_id: r for r in read_back(format_conversations(table, ranks), ranks).collect()}
-    assert len(got) == 4
+    assert len(got) == 5
     for conv, row in got.items():
         own = [(r or "", t or "") for c, _, r, t in turns if c == conv]
         learnt = "".join(t for r, t in own if r == "assistant")

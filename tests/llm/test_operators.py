@@ -125,7 +125,7 @@ def test_packing_fits_and_keeps_copies_and_sources_apart(odd_docs):
     words = Counter()
     for r in placed:
         words[r.doc_id] += r.length
-        assert r.offset + r.length <= 128
+        assert r.offset + r.length <= 128 if r.length else r.bin is None
     want = Counter()
     for r in odd_docs.collect():
         want[r.doc_id] += len(split(r.text))
@@ -135,6 +135,28 @@ def test_packing_fits_and_keeps_copies_and_sources_apart(odd_docs):
     assert packing.best_fit([1] * 5, [1] * 5, [0] * 5, 10, 2)[0] == [0, 0, 1, 1, 2]
 
 
+def test_packing_fills_sequences_of_one_source(spark):
+    rows = [(k, f"{prose(k % 50, 100)} {k}", "only") for k in range(2000)] + [(5000 + k, " ", "only") for k in range(500)]
+    placed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    used = [r for r in placed if r.length]
+    spots = sorted((r.bin, r.offset, r.offset + r.length) for r in used)
+    assert all(a[0] != b[0] or a[2] <= b[1] for a, b in zip(spots, spots[1:]))
+    assert len(used) == 2000 and len(placed) == 2500 and len({r.bin for r in used}) <= 1.1 * 2000 * 101 / packing.CAPACITY
+
+
+def test_own_columns_survive(spark, odd_docs):
+    docs = odd_docs.withColumns({"__row": F.lit("own"), "_mix": F.lit("own")})
+    for left in (exact_dedup.drop_copies(docs), simhash.drop_near_copies(docs), mixing.mix_sources(docs)):
+        assert left.columns == docs.columns and {(r["__row"], r.mix, r["_mix"]) for r in left.collect()} == {("own", "own", "own")}
+
+
+def test_spans_of_very_many_secrets(spark):
+    text = "x " + "token=abcdef1 " * 30_000  # made-up credentials
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = secret_scan.scan(docs).first().spans
+    assert [(s.start, s.end) for s in spans] == [(2 + 14 * k, 15 + 14 * k) for k in range(30_000)]
+
+
 def test_secret_spans_match_a_plain_search(spark, odd_docs):
     # made-up strings in the shape of credentials
     texts = ["é password = 'abc123xyz' token=token:abcdefg", "AKIA" + "B7" * 9 + " AKIAX", "x " + "0af" * 9 + "g API-key api_key: longvalue1", "\x01secret:abcdef\x01"]
@@ -167,6 +189,13 @@ def test_passages_inside_other_texts_are_found(spark, odd_docs):
     assert {r.doc_id for r in passages.repeated_passages(odd_docs).collect()} >= {1, 2, 3}
 
 
+def test_documents_without_ids_are_told_apart(spark):
+    shared = prose(50, 80)
+    texts = [f"{prose(60 + k, 45)} {shared}" for k in (0, 1, 1)]
+    found = passages.repeated_passages(spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")).collect()
+    assert [r.removed for r in sorted(found, key=lambda r: r.removed)] in ([False, True], [False, True, True])
+
+
 def test_copies_that_quote_an_earlier_text_keep_their_own_words_once(spark):
     quote, body = prose(50, 80), f"{prose(60, 120)} {prose(50, 80)} {prose(61, 120)}"
     docs = spark.createDataFrame([(1, f"{prose(62, 60)} {quote} {prose(63, 60)}"), (2, body), (3, body)], "doc_id long, text string")
