@@ -1,11 +1,9 @@
 """Exact order statistics per group with bounded memory.
 
-``percentile`` keeps every distinct value of a group in one task. Here the
-k-th smallest value of each group is found by narrowing a value window: each
-round counts the group's values per bucket of the current window (a bounded
-number of keys per target) and keeps the bucket holding rank k. Values are
-collected only once a window holds at most ``collect_limit`` of them, or
-when every value left is equal.
+``percentile`` keeps every distinct value of a group in one task. Here the distinct values are
+counted, dealt over range partitions in order, and numbered by running sums: within a partition
+over its rows, and across partitions over one row for each. A wanted rank then names its partition,
+and only partitions that hold one are looked into.
 """
 
 from __future__ import annotations
@@ -13,49 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import output_root
+from tessera.session import materialise, run_folder
 
-BUCKETS = 1024
-COLLECT_LIMIT = 100_000
-MAX_ROUNDS = 12
 
-
-def values_at_ranks(data: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame,
-                    buckets: int = BUCKETS, collect_limit: int = COLLECT_LIMIT) -> DataFrame:
+def values_at_ranks(data: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame, partitions: int | None = None) -> DataFrame:
     """(group..., k, value): the k-th smallest (0-based) ``value_col`` of each group, for each target k."""
-    output_root(data.sparkSession)
-    vals = data.select(*group_cols, F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    t = targets.select(*group_cols, "k").distinct().withColumn("lo", F.lit(None).cast("double")).withColumn(
-        "hi", F.lit(None).cast("double")).withColumn("below", F.lit(0).cast("long")).checkpoint(eager=True)
-    done = None
-    for _ in range(MAX_ROUNDS):
-        inside = vals.join(t, group_cols).filter(
-            (F.col("lo").isNull() | (F.col("v") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("v") <= F.col("hi"))))
-        keys = [*group_cols, "k", "below"]
-        stats = inside.groupBy(*keys).agg(F.count("*").alias("cnt"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-        small = stats.filter((F.col("cnt") <= collect_limit) | (F.col("mn") == F.col("mx")))
-        picked = (
-            inside.join(small.select(*keys, "cnt", "mn", "mx"), keys)
-            .groupBy(*keys, "mn", "mx").agg(F.array_sort(F.collect_list(F.when(F.col("mn") != F.col("mx"), F.col("v")))).alias("w"))
-            .select(*group_cols, "k", F.when(F.col("mn") == F.col("mx"), F.col("mn"))
-                    .otherwise(F.try_element_at("w", (F.col("k") - F.col("below") + 1).cast("int"))).alias("value"))
-        )
-        # Each round's results and targets are checkpointed, so the plan does not grow with the rounds.
-        picked = picked.checkpoint(eager=True)
-        done = picked if done is None else done.unionByName(picked)
-        big = stats.join(small.select(*keys), keys, "left_anti")
-        if big.limit(1).count() == 0:
-            return done
-        width = (F.col("mx") - F.col("mn")) / buckets
-        bucket = F.least(F.floor((F.col("v") - F.col("mn")) / width), F.lit(buckets - 1))
-        per_bucket = inside.join(big.select(*keys, "mn", "mx"), keys).groupBy(*keys, bucket.alias("b")).agg(
-            F.count("*").alias("c"), F.min("v").alias("b_lo"), F.max("v").alias("b_hi"))
-        w = Window.partitionBy(*keys).orderBy("b")
-        cum = per_bucket.withColumn("before", F.sum("c").over(w) - F.col("c"))
-        chosen = cum.filter((F.col("k") - F.col("below") >= F.col("before")) & (F.col("k") - F.col("below") < F.col("before") + F.col("c")))
-        t = chosen.select(*group_cols, "k", F.col("b_lo").alias("lo"), F.col("b_hi").alias("hi"),
-                          (F.col("below") + F.col("before")).alias("below")).checkpoint(eager=True)
-    raise RuntimeError("rank windows did not narrow within the round limit")
+    value = F.col(value_col).cast("double").alias("value")
+    counted = data.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, value).agg(F.count("*").alias("n"))
+    order = [*group_cols, "value"]
+    dealt = counted.repartitionByRange(partitions, *order) if partitions else counted.repartitionByRange(*order)
+    # written, since a task that is run again may deal rows out differently
+    dealt = materialise(dealt.withColumn("part", F.spark_partition_id()), run_folder(data.sparkSession, "ranks"))
+    place = [*group_cols, "part"]
+    earlier = Window.partitionBy(*group_cols).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy(*place).agg(F.sum("n").alias("held"))
+    firsts = sizes.withColumn("first", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
+    wanted = targets.select(*group_cols, "k").distinct().join(firsts, group_cols).filter(
+        (F.col("k") >= F.col("first")) & (F.col("k") < F.col("first") + F.col("held")))
+    so_far = Window.partitionBy(*place).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = dealt.join(wanted.select(*place).distinct(), place, "left_semi").withColumn("upto", F.sum("n").over(so_far))
+    rank = F.col("k") - F.col("first")
+    found = numbered.join(wanted, place).filter((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("n")))
+    return found.select(*group_cols, "k", "value")
 
 
 def interpolated_percentiles(data: DataFrame, group_cols: list[str], value_col: str, quantiles: list[float]) -> DataFrame:
