@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.json_text import is_json_object, json_string
-from tessera.session import run_folder, use_utc
+from tessera.session import materialise, run_folder, use_utc
 from tessera.sources.tables import read_table
 
 # Fields of one event as the landed JSON carries them.
@@ -225,25 +225,28 @@ def alert_records(windows: DataFrame, threshold: int = ALERT_THRESHOLD, keep: Se
     )
 
 
-def late_events(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, bucket_seconds: int = 60) -> DataFrame:
+def late_events(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Windows each engagement event is too late for under a trailing watermark.
 
     Events are taken in arrival order. The watermark before an event is the
     largest earlier event time minus the delay. Rather than one global ordered
-    window (a single task), arrivals are cut into fixed time buckets: a small
-    table of per-bucket maxima gives the watermark carried into each bucket,
-    and a running maximum inside each bucket finishes the prefix.
+    window (a single task), the arrival order is cut into ranges of about equal
+    size, however many events a moment holds: a small table of the ranges'
+    maxima gives the watermark carried into each, and a running maximum inside
+    each range finishes the prefix.
     """
-    micros = F.unix_micros("arrived_at")
-    ev = events.withColumn("bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
-    bucket_max = ev.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
-    carried = bucket_max.select(
-        "bucket",
-        F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
+    order = ["arrived_at", "file", "line_no"]
+    ranged = events.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    # written, since a task that is run again may cut the ranges elsewhere
+    ev = materialise(ranged, run_folder(events.sparkSession, "arrivals"))
+    part_max = ev.groupBy("part").agg(F.max("event_time").alias("part_max"))
+    carried = part_max.select(
+        "part",
+        F.max("part_max").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
     )
-    inside = Window.partitionBy("bucket").orderBy("arrived_at", "file", "line_no").rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = ev.withColumn("prev_in_bucket", F.max("event_time").over(inside)).join(carried, "bucket")
-    seen = F.greatest("prev_in_bucket", "carried")
+    inside = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = ev.withColumn("prev_in_part", F.max("event_time").over(inside)).join(carried, "part")
+    seen = F.greatest("prev_in_part", "carried")
     wm = with_prev.withColumn("watermark", seen - F.expr(f"INTERVAL {delay_seconds} SECONDS")).filter(
         F.col("watermark").isNotNull()
     )

@@ -114,6 +114,20 @@ def test_late_events_equal_brute_force(spark, sf01):
     assert len(got) > 0
 
 
+def test_late_events_of_one_moment_spread_over_several_ranges(spark):
+    # Made-up events that all arrive at once, with event times that jump back and forth.
+    begin, seen = dt.datetime(2026, 3, 5, 12), dt.datetime(2026, 3, 5, 14)
+    rows = [("f", n, seen, begin + dt.timedelta(seconds=n * 7919 % 3600), f"p{n % 3}") for n in range(600)]
+    events = spark.createDataFrame(rows, "file string, line_no int, arrived_at timestamp, event_time timestamp, product_key string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        late = E.late_events(events)
+        assert len(late.inputFiles()) > 1
+        assert {tuple(r) for r in late.collect()} == _brute_force_late(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_lines_are_parsed_strictly(spark):
     # Made-up lines, each broken in one way.
     values = ['{"event_id": "a", "price": 2}', '{"event_id": 5}', '{"event_id": "b"} tail', '{"event_id": "c"}]', '{"event_id": "d"}, "x": 1',
